@@ -188,3 +188,38 @@ def followed_within(a: DataFrame, b: DataFrame, keys: list[str], ts: str,
         .alias("__best"))
     return best.select(*a.columns, *[F.col("__best")[prefix_b + c].alias(prefix_b + c)
                                      for c in bcols])
+
+
+def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
+                    ts: str) -> DataFrame:
+    """The first ``k`` rows of each group in ``order`` (a list of sort Columns).
+
+    Two rounds: the top k per (group, day), then the top k of those per group,
+    so a group holding much of the table is still ranked by many tasks.
+    """
+    chunk = "__chunk"
+    d = df.withColumn(chunk, _day_chunk(ts))
+    first = d.withColumn("__r", F.row_number().over(
+        Window.partitionBy(*keys, chunk).orderBy(*order))).where(F.col("__r") <= k)
+    second = first.withColumn("__r", F.row_number().over(
+        Window.partitionBy(*keys).orderBy(*order))).where(F.col("__r") <= k)
+    return second.drop(chunk, "__r")
+
+
+def running_max(df: DataFrame, keys: list[str], order: list[str], ts: str, value: str,
+                out: str) -> DataFrame:
+    """Add ``out`` = maximum of ``value`` over the row and all earlier rows of its key.
+
+    Per (key, day) running maxima, combined with the maximum of all earlier
+    days from a small per-(key, day) table, so no key is one task.
+    """
+    chunk = "__chunk"
+    d = df.withColumn(chunk, _day_chunk(ts))
+    w = Window.partitionBy(*keys, chunk).orderBy(*order) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("__local", F.max(value).over(w))
+    days = d.groupBy(*keys, chunk).agg(F.max(value).alias("__dmax"))
+    w_prev = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*keys, chunk, F.max("__dmax").over(w_prev).alias("__before"))
+    j = null_safe_join(d, days, keys + [chunk], "left")
+    return j.withColumn(out, F.greatest("__local", "__before")).drop(chunk, "__local", "__before")
