@@ -172,3 +172,73 @@ def alert_delete_by_query(spark: SparkSession, data_dir: str) -> DataFrame:
     rest = tables.delete_by_query(a, pred)
     out = tables.write_snapshot(spark, rest, "alert_delete_by_query", "alert_history")
     return out.select("alert_id", "application", "alert_source", "ts")
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the landed tables (as views) stating what the queries return.
+
+ALERT_SPAN_SQL = """
+SELECT application, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS alerts
+FROM alert_history GROUP BY application
+"""
+
+ALERT_SCAN_SQL = """
+SELECT alert_id, ts, site, policy_id, context['user'] AS "user"
+FROM alert_history
+WHERE application = 'hdfsAuditLog'
+  AND ts >= TIMESTAMPTZ '2026-03-08 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-15 00:00:00+00'
+"""
+
+FILTER_KEEP_MISSING_SQL = """
+SELECT alert_id, alert_source, alert_source IS NULL AS is_missing
+FROM alert_history WHERE alert_source = '10.20.0.15' OR alert_source IS NULL
+"""
+
+FILTER_ALERTS_SQL = """
+SELECT alert_id, application, alert_source, description FROM alert_history
+WHERE coalesce(application IN ('hdfsAuditLog', 'hbaseSecurityLog') AND alert_source IS NOT NULL
+  AND (regexp_full_match(context['src'], '/data/hr/.*')
+       OR contains(lower(description), 'svc_etl')), false)
+"""
+
+TOP_ALERT_POLICIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY alerts DESC, site, policy_id) AS INTEGER) AS rank,
+       site, policy_id, alerts
+FROM (SELECT site, policy_id, count(*) AS alerts FROM alert_history GROUP BY site, policy_id)
+ORDER BY alerts DESC, site, policy_id LIMIT 10
+"""
+
+ALERT_BUCKET_SAMPLE_SQL = """
+SELECT site, application, policy_id, alert_id, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY site, application, policy_id
+                               ORDER BY ts DESC, alert_id DESC) AS r FROM alert_history)
+WHERE r <= 3
+"""
+
+ALERT_PAGE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ts DESC, alert_id DESC) AS INTEGER) AS pos, alert_id, ts
+FROM alert_history
+WHERE ts < TIMESTAMPTZ '2026-03-20 00:00:00+00'
+   OR (ts = TIMESTAMPTZ '2026-03-20 00:00:00+00' AND alert_id < 0)
+ORDER BY ts DESC, alert_id DESC LIMIT 100
+"""
+
+ALERT_DELETE_BY_QUERY_SQL = """
+SELECT alert_id, application, alert_source, ts FROM alert_history
+WHERE NOT coalesce((application = 'gcLog' AND ts < TIMESTAMPTZ '2026-03-08 00:00:00+00')
+                   OR alert_source LIKE '10.1.%', false)
+"""
+
+ALERT_TREE_SQL = """
+WITH k AS (
+  SELECT CASE WHEN site IS NULL OR site = '' THEN 'unassigned' ELSE site END AS site,
+         CASE WHEN application IS NULL OR application = '' THEN 'unassigned'
+              ELSE application END AS application,
+         CASE WHEN policy_id IS NULL OR policy_id = '' THEN 'unassigned' ELSE policy_id END
+           AS policy_id,
+         nullif(context['user'], '') AS u
+  FROM alert_history)
+SELECT CAST(3 - grouping(site) - grouping(application) - grouping(policy_id) AS INTEGER) AS level,
+       site, application, policy_id, count(*) AS alerts, count(DISTINCT u) AS users
+FROM k GROUP BY ROLLUP (site, application, policy_id)
+"""

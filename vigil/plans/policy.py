@@ -43,18 +43,20 @@ def evaluate_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("site", "policy_id", "msg_partition", "msg_offset", "cmd", "event_ts", "user")
 
 
-HDFS_CONTEXT = {
-    "user": F.col("user"), "host": F.col("host"), "cmd": F.col("cmd"), "src": F.col("src"),
-    "dst": F.col("dst"), "allowed": F.col("allowed"),
-    "sensitivityType": F.col("sensitivity_type"), "securityZone": F.col("security_zone"),
-    "policyId": F.col("policy_id"),
-}
+def hdfs_context() -> dict:
+    """Alert context of an HDFS audit match: attribute name -> value column."""
+    return {
+        "user": F.col("user"), "host": F.col("host"), "cmd": F.col("cmd"), "src": F.col("src"),
+        "dst": F.col("dst"),
+        "allowed": F.when(F.col("allowed"), "true").when(~F.col("allowed"), "false"),
+        "sensitivityType": F.col("sensitivity_type"), "securityZone": F.col("security_zone"),
+        "policyId": F.col("policy_id"),
+    }
 
 
 def render_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per policy match with the policy's tags and an event context."""
-    ctx = dict(HDFS_CONTEXT)
-    ctx["allowed"] = F.when(F.col("allowed"), "true").when(~F.col("allowed"), "false")
+    ctx = hdfs_context()
     r = A.render(hdfs_policy_matches(spark, data_dir), ctx)
     return r.select("site", "policy_id", "msg_partition", "msg_offset", "cmd", "application",
                     "alert_executor_id", "ts", "context", "message")
@@ -127,3 +129,37 @@ def policy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     out = base.join(matched, ["site", "policy_id", "minute"], "left")
     return out.select("site", "policy_id", "minute", "evaluated",
                       F.coalesce("matched", F.lit(0)).cast("long").alias("matched"))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the landed tables (as views) stating what the queries return.
+
+CHANGE_AUDIT_SQL = """
+SELECT 'policy' AS service, p.site, p.policy_id, p.version,
+       CASE WHEN p.deleted THEN 'delete'
+            WHEN p.version = min(p.version) OVER (PARTITION BY p.site, p.policy_id) THEN 'create'
+            ELSE 'update' END AS operation,
+       p.modified_at AS ts
+FROM policies p
+"""
+
+POLICY_SNAPSHOT_DIFF_SQL = """
+WITH s1 AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY site, policy_id ORDER BY version DESC) r
+                 FROM policies WHERE modified_at <= TIMESTAMPTZ '2026-03-01 00:00:00+00')
+  WHERE r = 1 AND NOT deleted),
+s2 AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY site, policy_id ORDER BY version DESC) r
+                 FROM policies WHERE modified_at <= TIMESTAMPTZ '2026-03-15 00:00:00+00')
+  WHERE r = 1 AND NOT deleted)
+SELECT coalesce(s1.site, s2.site) AS site, coalesce(s1.policy_id, s2.policy_id) AS policy_id,
+       CASE WHEN s1.site IS NULL THEN 'added' WHEN s2.site IS NULL THEN 'deleted'
+            ELSE 'changed' END AS change,
+       s1.version AS old_version, s2.version AS new_version
+FROM s1 FULL OUTER JOIN s2 ON s1.site = s2.site AND s1.policy_id = s2.policy_id
+WHERE s1.site IS NULL OR s2.site IS NULL
+   OR s1.policy_type IS DISTINCT FROM s2.policy_type OR s1.policy_def IS DISTINCT FROM s2.policy_def
+   OR s1.dedupe_def IS DISTINCT FROM s2.dedupe_def
+   OR s1.notification_def IS DISTINCT FROM s2.notification_def
+   OR s1.enabled IS DISTINCT FROM s2.enabled OR s1.severity IS DISTINCT FROM s2.severity
+"""
