@@ -59,6 +59,15 @@ def dedup_step(times_us: np.ndarray, interval_us: int, last: int | None = None
 
 # ---------------------------------------------------------------- batch operators
 
+# Independent scan groups are packed into this many hash buckets per task
+# group, so Python is entered once per bucket rather than once per tiny group.
+SCAN_BUCKETS = 256
+
+
+def scan_bucket(cols: list[str]) -> F.Column:
+    """Hash bucket of a scan group; a bucket holds many whole groups."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(SCAN_BUCKETS))
+
 def _segments(df: DataFrame, keys: list[str], order: list[str], us: str, gap_us_col) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*order)
     prev = F.lag(us).over(w)
@@ -84,16 +93,23 @@ def anchored_batches(df: DataFrame, keys: list[str], ts: str, order: list[str],
     sort_cols = [c for c in order if c not in keys]
 
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(sort_cols, kind="mergesort")
-        closed, (a, c, s) = anchored_batch_step(pdf["__us"].to_numpy(), pdf["__v"].to_numpy(),
-                                                period_us)
-        rows = closed + ([(a, c, s)] if a is not None else [])
-        out = pd.DataFrame(rows, columns=["batch_us", "cnt", "total"])
-        for k in keys:
-            out.insert(0, k, pdf[k].iloc[0])
-        return out[[*keys, "batch_us", "cnt", "total"]]
-
-    batches = d.groupBy(*keys, "__seg").applyInPandas(scan, schema)
+        # One pass over the bucket in (key, time) order; the scan restarts at
+        # every key change (segments of one key need no restart: a gap of at
+        # least T always closes the open batch).
+        pdf = pdf.sort_values([*keys, *sort_cols], kind="mergesort")
+        key_rows = list(zip(*[pdf[k].tolist() for k in keys]))
+        times, vals = pdf["__us"].to_numpy(), pdf["__v"].to_numpy()
+        rows, start = [], 0
+        for i in range(1, len(key_rows) + 1):
+            if i == len(key_rows) or key_rows[i] != key_rows[start]:
+                closed, (a, c, t) = anchored_batch_step(times[start:i], vals[start:i], period_us)
+                for b_us, n, tot in closed + ([(a, c, t)] if a is not None else []):
+                    rows.append((*key_rows[start], b_us, n, tot))
+                start = i
+        return pd.DataFrame(rows, columns=[*keys, "batch_us", "cnt", "total"])
+
+    batches = d.withColumn("__bucket", scan_bucket([*keys, "__seg"])) \
+        .groupBy("__bucket").applyInPandas(scan, schema)
     last = Window.partitionBy(*keys)
     return batches.select(
         *keys,
@@ -127,10 +143,18 @@ def suppress_duplicates(df: DataFrame, key_cols: list[str], ts: str, order: list
     schema = seg.select(*order).schema
 
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        keep, _ = dedup_step(pdf["__us"].to_numpy(), int(pdf["__iv"].iloc[0]))
+        # One pass in (key, order) order, restarting at every key change.
+        pdf = pdf.sort_values(["__dk", *order], kind="mergesort")
+        dk, us, iv = pdf["__dk"].tolist(), pdf["__us"].to_numpy(), pdf["__iv"].to_numpy()
+        keep = np.zeros(len(dk), dtype=bool)
+        start = 0
+        for i in range(1, len(dk) + 1):
+            if i == len(dk) or dk[i] != dk[start]:
+                keep[start:i], _ = dedup_step(us[start:i], int(iv[start]))
+                start = i
         return pdf.loc[keep, order]
 
-    kept = seg.groupBy("__dk", "__seg").applyInPandas(scan, schema)
+    kept = seg.withColumn("__bucket", scan_bucket(["__dk", "__seg"])) \
+        .groupBy("__bucket").applyInPandas(scan, schema)
     emitted = scanned.join(kept, order, "left_semi").drop("__dk")
     return always.unionByName(emitted).drop("__us", "__iv")

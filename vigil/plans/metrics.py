@@ -129,3 +129,13 @@ def metric_group_stats(spark: SparkSession, data_dir: str,
     return pts.groupBy(F.coalesce("site", un).alias("site"), F.coalesce("rack", un).alias("rack")) \
         .agg(F.count(F.lit(1)).alias("cnt"), F.sum("value").alias("total"),
              F.avg("value").alias("mean"), F.max("value").alias("hi"), F.min("value").alias("lo"))
+
+
+def lineitem_flag_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, sum, average, maximum and minimum of quantity per return flag and
+    line status: the grouped-aggregate query over a tagged table."""
+    from vigil.operators.aggregates import group_aggregate
+    li = table(spark, data_dir, "lineitem")
+    return group_aggregate(li, ["l_returnflag", "l_linestatus"],
+                           [("count", None), ("sum", "l_quantity"), ("avg", "l_quantity"),
+                            ("max", "l_quantity"), ("min", "l_quantity")])
