@@ -105,7 +105,7 @@ def hive_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per Hive job with its stripped query, user and database."""
     j = table(spark, data_dir, "job_confs").where(F.col("conf").isNotNull())
     q = F.try_element_at("conf", F.lit(QUERY_KEY))
-    j = j.where(F.coalesce(F.trim(q) != "", F.lit(False))).select(
+    j = j.where(F.coalesce(q != "", F.lit(False))).select(
         "job_id", "site", "fetched_at", "started_at", q.alias("query"),
         F.try_element_at("conf", F.lit("mapreduce.job.user.name")).alias("user"),
         F.try_element_at("conf", F.lit("hive.current.database")).alias("database"))
