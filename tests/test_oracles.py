@@ -7,21 +7,7 @@ import os
 import duckdb
 import pytest
 
-from vigil.plans import alert_store, jobs, oracles, policy
-
-FUNCS = {
-    "alert_span": alert_store.alert_span, "alert_scan": alert_store.alert_scan,
-    "filter_keep_missing": alert_store.filter_keep_missing,
-    "filter_alerts": alert_store.filter_alerts,
-    "top_alert_policies": alert_store.top_alert_policies,
-    "alert_bucket_sample": alert_store.alert_bucket_sample,
-    "alert_page": alert_store.alert_page,
-    "alert_delete_by_query": alert_store.alert_delete_by_query,
-    "alert_tree": alert_store.alert_tree,
-    "change_audit": policy.change_audit,
-    "policy_snapshot_diff": policy.policy_snapshot_diff,
-    "job_runtime_by_user": jobs.job_runtime_by_user,
-}
+from vigil.plans import oracles
 
 
 def _norm(v):
@@ -48,10 +34,11 @@ def duck(small_dir):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(oracles.ORACLES))
+@pytest.mark.parametrize("name", sorted(oracles.CHECKED))
 def test_matches_reference_sql(spark, small_dir, duck, name):
-    got = FUNCS[name](spark, small_dir)
-    expected = duck.execute(oracles.ORACLES[name]).fetchall()
+    job, sql = oracles.CHECKED[name]
+    got = job(spark, small_dir)
+    expected = duck.execute(sql).fetchall()
     cols = [d[0] for d in duck.description]
     assert got.columns == cols
     # Spark returns session-zone (UTC) naive datetimes; DuckDB aware ones.

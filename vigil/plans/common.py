@@ -33,3 +33,41 @@ def gc_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, data_dir, name)
+
+
+# Reference SQL (DuckDB) of the typed HDFS audit events, as a WITH clause that
+# defines ``hdfs_events``; the audit jobs' reference SQL builds on it.
+HDFS_EVENTS_CTE = r"""
+WITH hdfs_raw AS (
+  SELECT DISTINCT ON (msg_partition, msg_offset) msg_partition, msg_offset, site, line
+  FROM audit_lines
+), hdfs_fields AS (
+  SELECT msg_partition, msg_offset, site,
+         regexp_extract(line, '(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}).*?allowed=(.*?)ugi=(.*?)ip=/(.*?)cmd=(.*?)src=(.*?)dst=(.*?)perm=',
+                        ['ts', 'allowed', 'ugi', 'ip', 'cmd', 'src', 'dst']) AS g
+  FROM hdfs_raw
+  WHERE regexp_matches(line, '(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}).*?allowed=(.*?)ugi=(.*?)ip=/(.*?)cmd=(.*?)src=(.*?)dst=(.*?)perm=')
+), hdfs_trimmed AS (
+  SELECT msg_partition, msg_offset, site,
+         try_strptime(g.ts || '+0000', '%Y-%m-%d %H:%M:%S,%g%z') AS event_ts,
+         regexp_replace(g.allowed, '^\s+|\s+$', '', 'g') AS allowed_txt,
+         regexp_replace(g.ugi, '^\s+|\s+$', '', 'g') AS ugi,
+         regexp_replace(g.ip, '^\s+|\s+$', '', 'g') AS host,
+         regexp_replace(g.cmd, '^\s+|\s+$', '', 'g') AS cmd,
+         regexp_replace(g.src, '^\s+|\s+$', '', 'g') AS src,
+         regexp_replace(g.dst, '^\s+|\s+$', '', 'g') AS dst
+  FROM hdfs_fields
+), hdfs_events AS (
+  SELECT msg_partition, msg_offset, site, event_ts,
+         allowed_txt = 'true' AS allowed,
+         regexp_replace(CASE WHEN strpos(ugi, '/') > 0 THEN split_part(ugi, '/', 1)
+                             WHEN strpos(ugi, '@') > 0 THEN split_part(ugi, '@', 1)
+                             WHEN strpos(ugi, '(') > 0 THEN split_part(ugi, '(', 1)
+                             ELSE ugi END, '^\s+|\s+$', '', 'g') AS "user",
+         host, cmd,
+         CASE WHEN src = 'null' THEN NULL ELSE src END AS src,
+         CASE WHEN dst = 'null' THEN NULL ELSE dst END AS dst
+  FROM hdfs_trimmed
+  WHERE event_ts IS NOT NULL AND allowed_txt IN ('true', 'false')
+)
+"""

@@ -1,18 +1,38 @@
-"""Index of the reference SQL kept beside each job, by query name."""
+"""Index of the reference SQL kept beside each job, by query name.
 
-from vigil.plans import alert_store, jobs, policy
+``CHECKED`` pairs each job with its reference SQL (DuckDB over the landed
+tables, registered as views under their table names); ``ORACLES`` is the SQL
+alone.
+"""
 
-ORACLES = {
-    "alert_span": alert_store.ALERT_SPAN_SQL,
-    "alert_scan": alert_store.ALERT_SCAN_SQL,
-    "filter_keep_missing": alert_store.FILTER_KEEP_MISSING_SQL,
-    "filter_alerts": alert_store.FILTER_ALERTS_SQL,
-    "top_alert_policies": alert_store.TOP_ALERT_POLICIES_SQL,
-    "alert_bucket_sample": alert_store.ALERT_BUCKET_SAMPLE_SQL,
-    "alert_page": alert_store.ALERT_PAGE_SQL,
-    "alert_delete_by_query": alert_store.ALERT_DELETE_BY_QUERY_SQL,
-    "alert_tree": alert_store.ALERT_TREE_SQL,
-    "change_audit": policy.CHANGE_AUDIT_SQL,
-    "policy_snapshot_diff": policy.POLICY_SNAPSHOT_DIFF_SQL,
-    "job_runtime_by_user": jobs.JOB_RUNTIME_BY_USER_SQL,
+from vigil.plans import alert_store, audit, jobs, policy, profiles
+
+CHECKED = {
+    "alert_span": (alert_store.alert_span, alert_store.ALERT_SPAN_SQL),
+    "alert_scan": (alert_store.alert_scan, alert_store.ALERT_SCAN_SQL),
+    "filter_keep_missing": (alert_store.filter_keep_missing,
+                            alert_store.FILTER_KEEP_MISSING_SQL),
+    "filter_alerts": (alert_store.filter_alerts, alert_store.FILTER_ALERTS_SQL),
+    "top_alert_policies": (alert_store.top_alert_policies, alert_store.TOP_ALERT_POLICIES_SQL),
+    "alert_bucket_sample": (alert_store.alert_bucket_sample,
+                            alert_store.ALERT_BUCKET_SAMPLE_SQL),
+    "alert_page": (alert_store.alert_page, alert_store.ALERT_PAGE_SQL),
+    "alert_delete_by_query": (alert_store.alert_delete_by_query,
+                              alert_store.ALERT_DELETE_BY_QUERY_SQL),
+    "alert_tree": (alert_store.alert_tree, alert_store.ALERT_TREE_SQL),
+    "change_audit": (policy.change_audit, policy.CHANGE_AUDIT_SQL),
+    "policy_snapshot_diff": (policy.policy_snapshot_diff, policy.POLICY_SNAPSHOT_DIFF_SQL),
+    "job_runtime_by_user": (jobs.job_runtime_by_user, jobs.JOB_RUNTIME_BY_USER_SQL),
+    "enrich_zone": (audit.enrich_zone, audit.ENRICH_ZONE_SQL),
+    "user_name_lookup": (audit.user_name_lookup, audit.USER_NAME_LOOKUP_SQL),
+    "key_distribution": (audit.key_distribution, audit.KEY_DISTRIBUTION_SQL),
+    "arrival_rate_by_user": (audit.arrival_rate_by_user, audit.ARRIVAL_RATE_BY_USER_SQL),
+    "denied_in_last_20": (audit.denied_in_last_20, audit.DENIED_IN_LAST_20_SQL),
+    "hourly_command_counts": (audit.hourly_command_counts, audit.HOURLY_COMMAND_COUNTS_SQL),
+    "open_batches": (audit.open_batches, audit.OPEN_BATCHES_SQL),
+    "mass_delete_alerts": (audit.mass_delete_alerts, audit.MASS_DELETE_ALERTS_SQL),
+    "append_sequences": (audit.append_sequences, audit.APPEND_SEQUENCES_SQL),
+    "activity_vectors": (profiles.activity_vectors, profiles.ACTIVITY_VECTORS_SQL),
 }
+
+ORACLES = {name: sql for name, (_, sql) in CHECKED.items()}
