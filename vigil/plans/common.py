@@ -71,3 +71,73 @@ WITH hdfs_raw AS (
   WHERE event_ts IS NOT NULL AND allowed_txt IN ('true', 'false')
 )
 """
+
+# Reference SQL (DuckDB) of the typed authentication events, as a WITH clause
+# that defines ``auth_events``.
+AUTH_EVENTS_CTE = r"""
+WITH auth_raw AS (
+  SELECT DISTINCT ON (msg_offset) msg_offset, site, line FROM auth_lines
+), auth_fields AS (
+  SELECT msg_offset, site,
+         try_strptime(regexp_extract(line, '(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3})\s+\S+\s+\S+:\s(.*)$', 1)
+                      || '+0000', '%Y-%m-%d %H:%M:%S,%g%z') AS event_ts,
+         string_split_regex(regexp_replace(
+             regexp_extract(line, '(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3})\s+\S+\s+\S+:\s(.*)$', 2),
+             '^\s+|\s+$', '', 'g'), '\s+') AS words
+  FROM auth_raw
+  WHERE regexp_matches(line, '(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3})\s+\S+\s+\S+:\s(.*)$')
+), auth_events AS (
+  SELECT msg_offset, site, event_ts,
+         regexp_replace(CASE WHEN strpos(words[4], '/') > 0 THEN split_part(words[4], '/', 1)
+                             WHEN strpos(words[4], '@') > 0 THEN split_part(words[4], '@', 1)
+                             WHEN strpos(words[4], '(') > 0 THEN split_part(words[4], '(', 1)
+                             ELSE words[4] END, '^\s+|\s+$', '', 'g') AS "user",
+         lower(words[2]) = 'successful' AS allowed
+  FROM auth_fields
+  WHERE len(words) >= 4 AND event_ts IS NOT NULL
+)
+"""
+
+# Reference SQL (DuckDB) of the GC pause events, as a WITH RECURSIVE clause
+# that defines ``gc_events`` (recursive so that jobs may add recursive steps).
+GC_EVENTS_CTE = r"""
+WITH RECURSIVE gc_raw AS (
+  SELECT DISTINCT ON (path, line_no) path, line_no, host, line FROM gc_lines
+), gc_timed AS (
+  SELECT *, last_value(try_strptime(regexp_extract(line, '^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}[+-]\d{4})', 1),
+                                    '%Y-%m-%dT%H:%M:%S.%g%z') IGNORE NULLS)
+            OVER (PARTITION BY path ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS event_ts
+  FROM gc_raw
+), gc_events AS (
+  SELECT path, line_no, host, event_ts,
+         CASE WHEN contains(line, '[ParNew (promotion failed): ') THEN 'PromotionFailure'
+              WHEN contains(line, '[ParNew: ') THEN 'ParNew'
+              WHEN contains(line, 'CMS-initial-mark: ') THEN 'CMSInitialMark'
+              WHEN contains(line, 'CMS-remark: ') THEN 'CMSRemark'
+              WHEN contains(line, '[Full GC') THEN 'FullGC'
+              WHEN contains(line, '(concurrent mode failure): ') THEN 'ConcurrentModeFailure'
+         END AS event_type,
+         CASE WHEN contains(line, '[Times') THEN TRY_CAST(list_last(regexp_extract_all(
+              split_part(line, '[Times', 1), '([0-9]+(?:\.[0-9]+)?) secs\]', 1)) AS DOUBLE)
+         END AS paused_sec,
+         CAST(coalesce(nullif(regexp_extract(line, 'ParNew[^:\]]*: (\d+)K->(\d+)K\((\d+)K\)', 1), ''),
+                       nullif(regexp_extract(line, 'YG occupancy: (\d+) K \((\d+) K\)', 1), ''))
+              AS BIGINT) AS young_used_kb,
+         CAST(coalesce(nullif(regexp_extract(line, 'ParNew[^:\]]*: (\d+)K->(\d+)K\((\d+)K\)', 3), ''),
+                       nullif(regexp_extract(line, 'YG occupancy: (\d+) K \((\d+) K\)', 2), ''))
+              AS BIGINT) AS young_total_kb,
+         CAST(coalesce(nullif(regexp_extract(line, 'CMS-initial-mark: (\d+)K\((\d+)K\)', 1), ''),
+                       nullif(regexp_extract(line, 'CMS-remark: (\d+)K\((\d+)K\)', 1), ''),
+                       nullif(regexp_extract(line, 'CMS: (\d+)K->(\d+)K\((\d+)K\)', 1), ''),
+                       nullif(regexp_extract(line, 'failure\): (\d+)K->(\d+)K\((\d+)K\)', 1), ''))
+              AS BIGINT) AS tenured_used_kb,
+         CAST(coalesce(nullif(regexp_extract(line, 'CMS-initial-mark: (\d+)K\((\d+)K\)', 2), ''),
+                       nullif(regexp_extract(line, 'CMS-remark: (\d+)K\((\d+)K\)', 2), ''),
+                       nullif(regexp_extract(line, 'CMS: (\d+)K->(\d+)K\((\d+)K\)', 3), ''),
+                       nullif(regexp_extract(line, 'failure\): (\d+)K->(\d+)K\((\d+)K\)', 3), ''))
+              AS BIGINT) AS tenured_total_kb,
+         CAST(nullif(regexp_extract(line, 'CMS Perm : (\d+)K->', 1), '') AS BIGINT) AS perm_used_kb
+  FROM gc_timed
+  WHERE event_type IS NOT NULL
+)
+"""

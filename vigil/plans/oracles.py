@@ -5,7 +5,8 @@ tables, registered as views under their table names); ``ORACLES`` is the SQL
 alone.
 """
 
-from vigil.plans import alert_store, audit, jobs, policy, profiles
+from vigil.plans import alert_store, audit, gc, jobs, policy, profiles, security
+from vigil.streaming import ingest
 
 CHECKED = {
     "alert_span": (alert_store.alert_span, alert_store.ALERT_SPAN_SQL),
@@ -33,6 +34,14 @@ CHECKED = {
     "mass_delete_alerts": (audit.mass_delete_alerts, audit.MASS_DELETE_ALERTS_SQL),
     "append_sequences": (audit.append_sequences, audit.APPEND_SEQUENCES_SQL),
     "activity_vectors": (profiles.activity_vectors, profiles.ACTIVITY_VECTORS_SQL),
+    "gc_event_ingest": (gc.gc_event_ingest, gc.GC_EVENT_INGEST_SQL),
+    "perm_gen_alerts": (gc.perm_gen_alerts, gc.PERM_GEN_ALERTS_SQL),
+    "gc_pause_alerts": (gc.gc_pause_alerts, gc.GC_PAUSE_ALERTS_SQL),
+    "gc_metrics": (gc.gc_metrics, gc.GC_METRICS_SQL),
+    "gc_anchored_batches": (gc.gc_anchored_batches, gc.GC_ANCHORED_BATCHES_SQL),
+    "failed_login_alerts": (security.failed_login_alerts, security.FAILED_LOGIN_ALERTS_SQL),
+    "hdfs_audit_ingest": (ingest.hdfs_audit_ingest, ingest.HDFS_AUDIT_INGEST_SQL),
+    "auth_log_ingest": (ingest.auth_log_ingest, ingest.AUTH_LOG_INGEST_SQL),
 }
 
 ORACLES = {name: sql for name, (_, sql) in CHECKED.items()}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import enrich, ordered
-from vigil.plans.common import auth_events, hbase_events, hdfs_events, table
+from vigil.plans.common import AUTH_EVENTS_CTE, auth_events, hbase_events, hdfs_events, table
 from vigil.sources import logs
 
 
@@ -89,3 +89,13 @@ def stream_union(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_ts", "site", "user", "allowed", F.lit(None).cast("string").alias("action"),
         F.lit(None).cast("string").alias("resource"))
     return h.unionByName(b).unionByName(a)
+
+
+# Reference SQL (DuckDB) of the failed-login job: (t - 5 min, t] in microseconds.
+FAILED_LOGIN_ALERTS_SQL = AUTH_EVENTS_CTE + """
+, w AS (SELECT msg_offset, site, "user", event_ts,
+               count(*) OVER (PARTITION BY site, "user" ORDER BY epoch_us(event_ts)
+                              RANGE BETWEEN 299999999 PRECEDING AND CURRENT ROW) AS fail_count
+        FROM auth_events WHERE NOT allowed)
+SELECT * FROM w WHERE fail_count >= 10
+"""
