@@ -5,7 +5,7 @@ tables, registered as views under their table names); ``ORACLES`` is the SQL
 alone.
 """
 
-from vigil.plans import alert_store, audit, gc, jobs, policy, profiles, security
+from vigil.plans import alert_store, audit, collector, gc, jobs, policy, profiles, security
 from vigil.streaming import ingest
 
 CHECKED = {
@@ -42,6 +42,13 @@ CHECKED = {
     "failed_login_alerts": (security.failed_login_alerts, security.FAILED_LOGIN_ALERTS_SQL),
     "hdfs_audit_ingest": (ingest.hdfs_audit_ingest, ingest.HDFS_AUDIT_INGEST_SQL),
     "auth_log_ingest": (ingest.auth_log_ingest, ingest.AUTH_LOG_INGEST_SQL),
+    "jmx_metric_ingest": (collector.jmx_metric_ingest, collector.JMX_METRIC_INGEST_SQL),
+    "derived_jmx_metrics": (collector.derived_jmx_metrics, collector.DERIVED_JMX_METRICS_SQL),
+    "ha_state_counts": (collector.ha_state_counts, collector.HA_STATE_COUNTS_SQL),
+    "ha_active_alerts": (collector.ha_active_alerts, collector.HA_ACTIVE_ALERTS_SQL),
+    "namenode_lag_alerts": (collector.namenode_lag_alerts, collector.NAMENODE_LAG_ALERTS_SQL),
+    "running_max_txid": (collector.running_max_txid, collector.RUNNING_MAX_TXID_SQL),
+    "consumer_lag": (collector.consumer_lag, collector.CONSUMER_LAG_SQL),
 }
 
 ORACLES = {name: sql for name, (_, sql) in CHECKED.items()}
