@@ -16,7 +16,12 @@ def _norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        # Sums may differ in the last bits with the order of addition.
+        return None if math.isnan(v) else float(f"{v:.10g}")
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 

@@ -139,3 +139,82 @@ def lineitem_flag_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_aggregate(li, ["l_returnflag", "l_linestatus"],
                            [("count", None), ("sum", "l_quantity"), ("avg", "l_quantity"),
                             ("max", "l_quantity"), ("min", "l_quantity")])
+
+
+# Reference SQL (DuckDB) over the landed tables, one statement per job above.
+
+# Points of every distinct pack: element i (one-based here) is at ts + i - 1
+# minutes; null and NaN elements are dropped.
+PACK_POINTS_CTE = """
+WITH packs AS (SELECT DISTINCT prefix, ts, tags, value FROM metric_packs),
+elements AS (SELECT prefix, ts, tags, unnest(value) AS v, generate_subscripts(value, 1) AS i
+             FROM packs),
+points AS (
+  SELECT prefix, tags['site'] AS site, tags['cluster'] AS cluster,
+         tags['hostname'] AS hostname, tags['rack'] AS rack,
+         ts + to_minutes(CAST(i - 1 AS BIGINT)) AS point_ts, v AS value
+  FROM elements WHERE v IS NOT NULL AND NOT isnan(v)
+)
+"""
+
+# Points of the call-queue metric inside [2026-03-05, 2026-03-12) and their
+# hourly buckets counted from the range start.
+RPC_RANGE_CTE = PACK_POINTS_CTE + """
+, rpc_points AS (
+  SELECT * FROM points
+  WHERE prefix = 'hadoop.namenode.rpc.callqueuelength'
+    AND point_ts >= TIMESTAMPTZ '2026-03-05 00:00:00+00'
+    AND point_ts < TIMESTAMPTZ '2026-03-12 00:00:00+00'
+), rpc_buckets AS (
+  SELECT site, coalesce(hostname, 'unassigned') AS hostname,
+         CAST(floor((epoch_us(point_ts) - epoch_us(TIMESTAMPTZ '2026-03-05 00:00:00+00'))
+                    / 3600000000) AS BIGINT) AS bucket,
+         count(*) AS cnt, sum(value) AS total, sum(value) / count(*) AS mean,
+         max(value) AS hi, min(value) AS lo
+  FROM rpc_points GROUP BY ALL
+)
+"""
+
+METRIC_UNPACK_SQL = RPC_RANGE_CTE + "SELECT * FROM rpc_points"
+
+TIMESERIES_AGGREGATE_SQL = RPC_RANGE_CTE + "SELECT * FROM rpc_buckets"
+
+TIMESERIES_DENSE_SQL = RPC_RANGE_CTE + """
+, hosts AS (SELECT DISTINCT site, hostname FROM rpc_buckets),
+slots AS (SELECT h.site, h.hostname, k.k, coalesce(b.total, 0.0) AS total
+          FROM hosts h CROSS JOIN range(168) k(k)
+          LEFT JOIN rpc_buckets b ON b.site IS NOT DISTINCT FROM h.site
+                                 AND b.hostname = h.hostname AND b.bucket = k.k)
+SELECT site, hostname, list(total ORDER BY k) AS sums FROM slots GROUP BY site, hostname
+"""
+
+TOP_SERIES_SQL = RPC_RANGE_CTE + """
+, ranked AS (
+  SELECT site, hostname,
+         row_number() OVER (ORDER BY sum(total) DESC, site ASC, hostname ASC) AS rank
+  FROM rpc_buckets GROUP BY site, hostname
+)
+SELECT r.rank, b.site, b.hostname, b.bucket, b.total
+FROM rpc_buckets b JOIN ranked r ON r.site IS NOT DISTINCT FROM b.site
+                                AND r.hostname = b.hostname
+WHERE r.rank <= 5
+"""
+
+METRIC_DOWNSAMPLE_SQL = PACK_POINTS_CTE + """
+SELECT prefix, site, CAST(point_ts AS DATE) AS day, min(value) AS lo, max(value) AS hi,
+       count(*) AS cnt, sum(value) AS total, avg(value) AS mean
+FROM points GROUP BY ALL
+"""
+
+SCALE_PACKED_METRIC_SQL = """
+SELECT DISTINCT prefix, ts, tags, list_transform(value, lambda x: x / 1024.0) AS gib
+FROM (SELECT DISTINCT prefix, ts, tags, value FROM metric_packs
+      WHERE prefix = 'hadoop.namenode.jvm.memheapusedm')
+"""
+
+METRIC_GROUP_STATS_SQL = PACK_POINTS_CTE + """
+SELECT coalesce(site, 'unassigned') AS site, coalesce(rack, 'unassigned') AS rack,
+       count(*) AS cnt, sum(value) AS total, avg(value) AS mean, max(value) AS hi,
+       min(value) AS lo
+FROM points WHERE prefix = 'hadoop.datanode.bytesread' GROUP BY ALL
+"""

@@ -5,7 +5,8 @@ tables, registered as views under their table names); ``ORACLES`` is the SQL
 alone.
 """
 
-from vigil.plans import alert_store, audit, collector, gc, jobs, policy, profiles, security
+from vigil.plans import (alert_store, audit, collector, gc, jobs, metrics, policy, profiles,
+                         security)
 from vigil.streaming import ingest
 
 CHECKED = {
@@ -49,6 +50,13 @@ CHECKED = {
     "namenode_lag_alerts": (collector.namenode_lag_alerts, collector.NAMENODE_LAG_ALERTS_SQL),
     "running_max_txid": (collector.running_max_txid, collector.RUNNING_MAX_TXID_SQL),
     "consumer_lag": (collector.consumer_lag, collector.CONSUMER_LAG_SQL),
+    "metric_unpack": (metrics.metric_unpack, metrics.METRIC_UNPACK_SQL),
+    "timeseries_aggregate": (metrics.timeseries_aggregate, metrics.TIMESERIES_AGGREGATE_SQL),
+    "timeseries_dense": (metrics.timeseries_dense, metrics.TIMESERIES_DENSE_SQL),
+    "top_series": (metrics.top_series, metrics.TOP_SERIES_SQL),
+    "metric_downsample": (metrics.metric_downsample, metrics.METRIC_DOWNSAMPLE_SQL),
+    "scale_packed_metric": (metrics.scale_packed_metric, metrics.SCALE_PACKED_METRIC_SQL),
+    "metric_group_stats": (metrics.metric_group_stats, metrics.METRIC_GROUP_STATS_SQL),
 }
 
 ORACLES = {name: sql for name, (_, sql) in CHECKED.items()}
