@@ -19,14 +19,14 @@ from vigil.functions.text import (ISO_TIME_RE, LOG_TIME_RE, parse_iso_time,
 # --------------------------------------------------------------------------
 
 # Markers of an HDFS audit line, in the order they must appear.
-_HDFS_AUDIT_RE = (
-    r"(?s)^(" + LOG_TIME_RE + r").*?allowed=(.*?)ugi=(.*?)ip=/(.*?)cmd=(.*?)"
-    r"src=(.*?)dst=(.*?)perm="
-)
+HDFS_AUDIT_MARKERS = ["allowed=", "ugi=", "ip=/", "cmd=", "src=", "dst=", "perm="]
 
 HDFS_EVENT_COLUMNS = ["msg_partition", "msg_offset", "site", "event_ts", "allowed",
                       "user", "host", "cmd", "src", "dst"]
 
+# Length of the leading 'YYYY-MM-DD HH:MM:SS,mmm' time.
+_LOG_TIME_LEN = 23
+
 
 def _null_if_text_null(c):
     return F.when(c == "null", F.lit(None).cast("string")).otherwise(c)
@@ -39,28 +39,51 @@ def parse_hdfs_audit(raw: DataFrame) -> DataFrame:
     markers allowed=, ugi=, ip=/, cmd=, src=, dst=, perm= in that order; each
     field is the trimmed text between its marker and the next.  ``allowed``
     must read 'true' or 'false'.  The text 'null' in src and dst becomes null.
-    """
-    line = F.col("line")
-    matched = line.rlike(_HDFS_AUDIT_RE)
-
-    def grp(i):
-        return strip_ws(F.regexp_extract(line, _HDFS_AUDIT_RE, i))
 
-    allowed_txt = grp(2)
-    df = raw.select(
-        "*",
-        parse_log_time(F.regexp_extract(line, _HDFS_AUDIT_RE, 1)).alias("event_ts"),
+    Each marker is searched after the end of the previous one.  Taking the
+    first occurrence of each marker in turn gives the same fields as a lazy
+    regular expression over the markers, and a substring search costs far less
+    than regex backtracking on every line.
+    """
+    df = raw
+    after = f"{_LOG_TIME_LEN + 1}"
+    for i, m in enumerate(HDFS_AUDIT_MARKERS):
+        df = df.withColumn(f"__p{i}", F.expr(
+            f"CASE WHEN {after} > 0 THEN locate('{m}', line, {after}) ELSE 0 END"))
+        after = f"__p{i} + {len(m)}" if i == 0 else f"CASE WHEN __p{i} > 0 THEN __p{i} + {len(m)} ELSE 0 END"
+
+    def field(i):
+        start = F.col(f"__p{i}") + F.lit(len(HDFS_AUDIT_MARKERS[i]))
+        return strip_ws(F.substring(F.col("line"), start, F.col(f"__p{i + 1}") - start))
+
+    # Fields first, in a projection of their own, so each is cut and trimmed
+    # once and later expressions refer to it by name.
+    head = F.substring(F.col("line"), 1, _LOG_TIME_LEN)
+    df = df.select(
+        *raw.columns, head.alias("__head"),
+        F.coalesce(head.rlike("^" + LOG_TIME_RE + "$") & (F.col("__p6") > 0),
+                   F.lit(False)).alias("__found"),
+        *[field(i).alias(f"__f{i}") for i in range(len(HDFS_AUDIT_MARKERS) - 1)])
+    allowed_txt = F.col("__f0")
+    df = df.select(
+        *raw.columns,
+        F.when(F.col("__found"), parse_log_time(F.col("__head"))).alias("event_ts"),
         F.when(allowed_txt == "true", True).when(allowed_txt == "false", False)
         .alias("allowed"),
-        principal_user(grp(3)).alias("user"),
-        grp(4).alias("host"),
-        grp(5).alias("cmd"),
-        _null_if_text_null(grp(6)).alias("src"),
-        _null_if_text_null(grp(7)).alias("dst"),
+        principal_user(F.col("__f1")).alias("user"),
+        F.col("__f2").alias("host"),
+        F.col("__f3").alias("cmd"),
+        _null_if_text_null(F.col("__f4")).alias("src"),
+        _null_if_text_null(F.col("__f5")).alias("dst"),
+        "__found",
     )
-    ok = F.coalesce(matched, F.lit(False)) & F.col("event_ts").isNotNull() \
-        & F.col("allowed").isNotNull()
-    return df.withColumn("parsed", ok)
+    ok = F.col("__found") & F.col("event_ts").isNotNull() & F.col("allowed").isNotNull()
+    typed = ["event_ts", "allowed", "user", "host", "cmd", "src", "dst"]
+    # The typed fields leave through a one-row inline.  A filter on them (such
+    # as ``parsed``) then stays above it instead of being pushed beneath the
+    # projections, where each marker position would be copied into the filter.
+    return df.select(*raw.columns, F.inline(F.array(F.struct(
+        *[F.col(c) for c in typed], ok.alias("parsed")))))
 
 
 def hdfs_audit_events(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
