@@ -23,6 +23,11 @@ def spark():
     s.stop()
 
 
+@pytest.fixture(scope="session")
+def data_root_dir():
+    return data_root()
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(data_root(), "sf0.01")

@@ -29,20 +29,29 @@ def _rows(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(small_dir):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for f in os.listdir(small_dir):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{small_dir}/{f}')")
-    return con
+_CONNECTIONS = {}
 
 
+def _duck(folder):
+    """DuckDB with every table of ``folder`` registered as a view of its name."""
+    if folder not in _CONNECTIONS:
+        con = duckdb.connect()
+        con.execute("SET TimeZone='UTC'")
+        for f in os.listdir(folder):
+            if f.endswith(".parquet"):
+                con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
+        _CONNECTIONS[folder] = con
+    return _CONNECTIONS[folder]
+
+
+# sf0.01, and the small tables with nulls, repeated rows and repeated keys.
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(oracles.CHECKED))
-def test_matches_reference_sql(spark, small_dir, duck, name):
+def test_matches_reference_sql(spark, data_root_dir, tables, name):
+    folder = os.path.join(data_root_dir, tables)
+    duck = _duck(folder)
     job, sql = oracles.CHECKED[name]
-    got = job(spark, small_dir)
+    got = job(spark, folder)
     expected = duck.execute(sql).fetchall()
     cols = [d[0] for d in duck.description]
     assert got.columns == cols
