@@ -126,3 +126,21 @@ def test_copy_from_local_and_append_sequence(spark):
     out = sequences.reassemble_commands(df).where("derived").collect()
     got = sorted((r.cmd, r.msg_offset, r.dst) for r in out)
     assert got == [("user:copyFromLocal", 0, f), ("user:read", 2, None)]
+
+
+def test_fill_forward_matches_brute_force(spark):
+    rnd = random.Random(11)
+    rows = []
+    for k in ("a", "b", None):
+        # Gaps in the positions, runs of nulls and a key whose first rows are null.
+        pos = sorted(rnd.sample(range(0, 200), 60))
+        for p in pos:
+            rows.append((k, p, None if rnd.random() < 0.6 else float(p)))
+    df = spark.createDataFrame(rows, "k string, p long, v double")
+    got = {(r.k, r.p): r.f for r in ordered.fill_forward(df, ["k"], "p", "v", "f",
+                                                         block=7).collect()}
+    assert len(got) == len(rows)
+    for k, p, _ in rows:
+        earlier = [r[2] for r in rows if r[0] == k and r[1] <= p and r[2] is not None]
+        want = earlier[-1] if earlier else None
+        assert got[(k, p)] == want

@@ -10,6 +10,7 @@ only a bounded amount of context across bucket edges:
 * :func:`last_rows_count`         count of flagged rows among the last n rows
 * :func:`next_match`              the first later row of the key meeting a test
 * :func:`followed_within`         the first later row within T meeting a pair test
+* :func:`fill_forward`            the nearest earlier non-null value of a column
 """
 
 from __future__ import annotations
@@ -115,6 +116,28 @@ def global_row_number(df: DataFrame, keys: list[str], order: list[str], ts: str,
     return j.drop(*drop)
 
 
+def fill_forward(df: DataFrame, keys: list[str], pos: str, value: str, out: str,
+                 block: int = 100_000) -> DataFrame:
+    """Add ``out``: ``value`` of the nearest row of the same key, at or before
+    this one by the integer column ``pos``, where ``value`` is not null.
+
+    Rows are filled per (key, block of ``pos``) in parallel; the value carried
+    into a block comes from a small table holding each block's last non-null
+    value, so one very large key is still many tasks.
+    """
+    blk = "__blk"
+    d = df.withColumn(blk, F.floor(F.col(pos) / F.lit(block)))
+    w = Window.partitionBy(*keys, blk).orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("__local", F.last(value, ignorenulls=True).over(w))
+    per_block = d.groupBy(*keys, blk).agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(pos))).alias("__last"))
+    w_prev = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    per_block = per_block.select(
+        *keys, blk, F.last("__last", ignorenulls=True).over(w_prev).alias("__carry"))
+    j = null_safe_join(d, per_block, keys + [blk])
+    return j.withColumn(out, F.coalesce("__local", "__carry")).drop(blk, "__local", "__carry")
+
+
 def last_rows_count(df: DataFrame, keys: list[str], order: list[str], ts: str,
                     flag: Column, n: int, out: str) -> DataFrame:
     """Add ``out`` = number of flagged rows among the row and the n - 1 before it.

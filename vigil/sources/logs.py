@@ -8,11 +8,12 @@ instead of being dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.text import (ISO_TIME_RE, LOG_TIME_RE, parse_iso_time,
                                   parse_log_time, principal_user, strip_ws)
+from vigil.operators.ordered import fill_forward
 
 # --------------------------------------------------------------------------
 # HDFS audit log
@@ -236,8 +237,8 @@ def gc_events(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     line = F.col("line")
     own_ts = parse_iso_time(F.regexp_extract(line, "^(" + ISO_TIME_RE + ")", 1))
     # Filling a missing time looks back within one rotated file only.
-    w = Window.partitionBy("path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    df = raw.withColumn("event_ts", F.last(own_ts, ignorenulls=True).over(w))
+    df = fill_forward(raw.withColumn("__own_ts", own_ts), ["path"], "line_no", "__own_ts",
+                      "event_ts").drop("__own_ts")
 
     etype = F.lit(None).cast("string")
     for name, marker in reversed(GC_SHAPES):
