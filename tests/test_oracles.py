@@ -44,11 +44,7 @@ def _duck(folder):
     return _CONNECTIONS[folder]
 
 
-# sf0.01, and the small tables with nulls, repeated rows and repeated keys.
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(oracles.CHECKED))
-def test_matches_reference_sql(spark, data_root_dir, tables, name):
-    folder = os.path.join(data_root_dir, tables)
+def _compare(spark, folder, name):
     duck = _duck(folder)
     job, sql = oracles.CHECKED[name]
     got = job(spark, folder)
@@ -57,3 +53,18 @@ def test_matches_reference_sql(spark, data_root_dir, tables, name):
     assert got.columns == cols
     # Spark returns session-zone (UTC) naive datetimes; DuckDB aware ones.
     assert _rows(got.collect()) == _rows(expected)
+    return len(expected)
+
+
+# sf0.01, and the small tables with nulls, repeated rows and repeated keys.
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(oracles.CHECKED))
+def test_matches_reference_sql(spark, data_root_dir, tables, name):
+    _compare(spark, os.path.join(data_root_dir, tables), name)
+
+
+# Jobs whose result is empty on the small tables are also compared where
+# they do return rows.
+@pytest.mark.parametrize("name", ["live_node_drop_alerts", "ha_state_change_alerts"])
+def test_matches_reference_sql_with_rows(spark, data_root_dir, name):
+    assert _compare(spark, os.path.join(data_root_dir, "sf0.1"), name) > 0

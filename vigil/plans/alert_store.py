@@ -242,3 +242,22 @@ SELECT CAST(3 - grouping(site) - grouping(application) - grouping(policy_id) AS
        site, application, policy_id, count(*) AS alerts, count(DISTINCT u) AS users
 FROM k GROUP BY ROLLUP (site, application, policy_id)
 """
+
+ALERT_TREE_COUNTS_SQL = "WITH tree AS (" + ALERT_TREE_SQL + """)
+SELECT t.level, t.site, t.application, t.policy_id, t.alerts,
+       (SELECT count(*) FROM tree c
+        WHERE c.level = t.level + 1 AND (t.level < 1 OR c.site = t.site)
+          AND (t.level < 2 OR c.application = t.application)) AS children
+FROM tree t
+"""
+
+ALERT_TREE_SORT_SQL = "WITH tree AS (" + ALERT_TREE_SQL + """)
+SELECT level, site, application, policy_id, alerts,
+       row_number() OVER (
+           PARTITION BY level, CASE WHEN level >= 2 THEN site END,
+                        CASE WHEN level >= 3 THEN application END
+           ORDER BY alerts DESC,
+                    CASE level WHEN 1 THEN site WHEN 2 THEN application WHEN 3 THEN policy_id END
+       ) AS sibling_rank
+FROM tree
+"""

@@ -57,6 +57,14 @@ CHECKED = {
     "metric_downsample": (metrics.metric_downsample, metrics.METRIC_DOWNSAMPLE_SQL),
     "scale_packed_metric": (metrics.scale_packed_metric, metrics.SCALE_PACKED_METRIC_SQL),
     "metric_group_stats": (metrics.metric_group_stats, metrics.METRIC_GROUP_STATS_SQL),
+    "alert_tree_counts": (alert_store.alert_tree_counts, alert_store.ALERT_TREE_COUNTS_SQL),
+    "alert_tree_sort": (alert_store.alert_tree_sort, alert_store.ALERT_TREE_SORT_SQL),
+    "live_node_drop_alerts": (collector.live_node_drop_alerts,
+                              collector.LIVE_NODE_DROP_ALERTS_SQL),
+    "ha_state_change_alerts": (collector.ha_state_change_alerts,
+                               collector.HA_STATE_CHANGE_ALERTS_SQL),
+    "cluster_health_alerts": (collector.cluster_health_alerts,
+                              collector.CLUSTER_HEALTH_ALERTS_SQL),
 }
 
 ORACLES = {name: sql for name, (_, sql) in CHECKED.items()}
