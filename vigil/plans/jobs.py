@@ -190,3 +190,40 @@ SELECT site, coalesce("user", 'unassigned') AS "user", count(*) AS jobs,
 FROM last WHERE state IN ('SUCCEEDED', 'FAILED', 'KILLED') AND finished_at IS NOT NULL
 GROUP BY site, coalesce("user", 'unassigned')
 """
+
+JOB_COUNTERS_SQL = r"""
+WITH latest AS (
+  SELECT DISTINCT ON (job_id) job_id, site, "user", state, counters_page FROM job_confs
+  WHERE counters_page IS NOT NULL ORDER BY job_id, fetched_at DESC
+), table_rows AS (
+  SELECT job_id, site, "user", state,
+         unnest(regexp_extract_all(counters_page,
+             '<tr>\s*<td>.*?</td>\s*<td>.*?</td>\s*<td>.*?</td>\s*<td>.*?</td>\s*<td>.*?</td>\s*</tr>'))
+             AS tr
+  FROM latest
+), cells AS (
+  SELECT *, regexp_extract(tr,
+             '<tr>\s*<td>(.*?)</td>\s*<td>(.*?)</td>\s*<td>(.*?)</td>\s*<td>(.*?)</td>\s*<td>(.*?)</td>\s*</tr>',
+             ['grp', 'counter', 'map', 'reduce', 'total']) AS c
+  FROM table_rows
+)
+SELECT job_id, site, "user", state, c.grp AS counter_group, c.counter AS counter,
+       TRY_CAST(replace(trim(c.total), ',', '') AS BIGINT) AS total
+FROM cells
+WHERE regexp_full_match(replace(trim(c.total), ',', ''), '-?\d+')
+  AND TRY_CAST(replace(trim(c.total), ',', '') AS BIGINT) IS NOT NULL
+"""
+
+NEW_JOBS_SQL = """
+WITH fresh AS (
+  SELECT * FROM job_confs WHERE job_id NOT IN (
+    SELECT job_id FROM job_confs WHERE fetched_at < TIMESTAMPTZ '2026-03-15 00:00:00+00')
+)
+SELECT job_id, arg_min({'site': site, 'user': "user"}, fetched_at).site AS site,
+       arg_min({'site': site, 'user': "user"}, fetched_at).user AS "user",
+       min(fetched_at) AS first_seen, arg_max(state, (fetched_at, state)) AS last_state
+FROM fresh GROUP BY job_id
+HAVING bool_or(fetched_at >= TIMESTAMPTZ '2026-03-15 00:00:00+00'
+               AND (state = 'RUNNING'
+                    OR finished_at >= TIMESTAMPTZ '2026-03-15 00:00:00+00' - INTERVAL 1 HOUR))
+"""

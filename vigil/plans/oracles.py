@@ -65,6 +65,11 @@ CHECKED = {
                                collector.HA_STATE_CHANGE_ALERTS_SQL),
     "cluster_health_alerts": (collector.cluster_health_alerts,
                               collector.CLUSTER_HEALTH_ALERTS_SQL),
+    "normalize_path": (audit.normalize_path, audit.NORMALIZE_PATH_SQL),
+    "enrich_file_sensitivity": (audit.enrich_file_sensitivity,
+                                audit.ENRICH_FILE_SENSITIVITY_SQL),
+    "job_counters": (jobs.job_counters, jobs.JOB_COUNTERS_SQL),
+    "new_jobs": (jobs.new_jobs, jobs.NEW_JOBS_SQL),
 }
 
 ORACLES = {name: sql for name, (_, sql) in CHECKED.items()}
