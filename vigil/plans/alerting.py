@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import alerts as A
-from vigil.operators import enrich
+from vigil.operators import enrich, tables
 from vigil.plans import policy
 from vigil.plans.common import hbase_events, table
 
@@ -21,6 +21,9 @@ def hdfs_audit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     pol = table(spark, data_dir, "policies")
     rendered = policy.render_alerts(spark, data_dir)
     rendered = _alert_ids(rendered, "site", "policy_id", "msg_partition", "msg_offset", "cmd")
+    # Suppression reads the alerts more than once; the written table keeps the
+    # parse, reassembly and policy evaluation from running again for each read.
+    rendered = tables.write_snapshot(spark, rendered, "hdfs_audit_alerts", "rendered")
     kept = A.suppress_alerts(rendered, pol)
     routed = A.route(kept, pol)
     return routed.select("alert_id", "site", "policy_id", "application", "alert_executor_id",
@@ -45,6 +48,7 @@ def hbase_audit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx["policyId"] = F.col("policy_id")
     r = A.render(m.withColumn("cmd", F.col("request")), ctx)
     r = _alert_ids(r, "site", "policy_id", "msg_offset")
+    r = tables.write_snapshot(spark, r, "hbase_audit_alerts", "rendered")
     kept = A.suppress_alerts(r, pol)
     return kept.select("alert_id", "site", "policy_id", "application", "alert_executor_id",
                        "msg_offset", "ts", "context", "message")
