@@ -141,3 +141,45 @@ WITH RECURSIVE gc_raw AS (
   WHERE event_type IS NOT NULL
 )
 """
+
+# Reference SQL (DuckDB) of the typed HBase audit events, as a WITH clause
+# that defines ``hbase_events``.
+HBASE_EVENTS_CTE = r"""
+WITH hbase_raw AS (
+  SELECT DISTINCT ON (msg_offset) msg_offset, site, line FROM hbase_lines
+), hbase_fields AS (
+  SELECT msg_offset, site,
+         regexp_extract(line, '(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}).*?Access (allowed|denied)',
+                        ['ts', 'status']) AS h,
+         regexp_extract(line, 'context: \(\s*user=(.*?),\s*scope=(.*?),\s*family=(.*?),\s*action=(.*?)\)',
+                        ['u', 'scope', 'family', 'action']) AS c,
+         regexp_replace(regexp_extract(line, 'remote address: /?([^;]*)', 1), '^\s+|\s+$', '', 'g')
+             AS host,
+         regexp_replace(regexp_extract(line, 'request: ([^;]*)', 1), '^\s+|\s+$', '', 'g')
+             AS request
+  FROM hbase_raw
+  WHERE regexp_matches(line, '(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}).*?Access (allowed|denied)')
+    AND regexp_matches(line, 'context: \(\s*user=(.*?),\s*scope=(.*?),\s*family=(.*?),\s*action=(.*?)\)')
+), hbase_trimmed AS (
+  SELECT msg_offset, site, host, request, h.status AS status,
+         try_strptime(h.ts || '+0000', '%Y-%m-%d %H:%M:%S,%g%z') AS event_ts,
+         regexp_replace(c.u, '^\s+|\s+$', '', 'g') AS u,
+         regexp_replace(c.scope, '^\s+|\s+$', '', 'g') AS scope_txt,
+         regexp_replace(c.family, '^\s+|\s+$', '', 'g') AS family,
+         regexp_replace(c.action, '^\s+|\s+$', '', 'g') AS action
+  FROM hbase_fields
+), hbase_events AS (
+  SELECT msg_offset, site, event_ts,
+         regexp_replace(CASE WHEN strpos(u, '/') > 0 THEN split_part(u, '/', 1)
+                             WHEN strpos(u, '@') > 0 THEN split_part(u, '@', 1)
+                             WHEN strpos(u, '(') > 0 THEN split_part(u, '(', 1)
+                             ELSE u END, '^\s+|\s+$', '', 'g') AS "user",
+         host, request, status,
+         CASE WHEN scope_txt = 'GLOBAL' THEN scope_txt
+              ELSE (CASE WHEN strpos(scope_txt, ':') > 0 THEN scope_txt
+                         ELSE 'default:' || scope_txt END)
+                   || (CASE WHEN family <> '' THEN ':' || family ELSE '' END) END AS scope,
+         action
+  FROM hbase_trimmed WHERE event_ts IS NOT NULL
+)
+"""

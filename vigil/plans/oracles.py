@@ -70,6 +70,10 @@ CHECKED = {
                                 audit.ENRICH_FILE_SENSITIVITY_SQL),
     "job_counters": (jobs.job_counters, jobs.JOB_COUNTERS_SQL),
     "new_jobs": (jobs.new_jobs, jobs.NEW_JOBS_SQL),
+    "hbase_audit_ingest": (ingest.hbase_audit_ingest, ingest.HBASE_AUDIT_INGEST_SQL),
+    "enrich_scope_sensitivity": (security.enrich_scope_sensitivity,
+                                 security.ENRICH_SCOPE_SENSITIVITY_SQL),
+    "feature_stats": (profiles.feature_stats, profiles.FEATURE_STATS_SQL),
 }
 
 ORACLES = {name: sql for name, (_, sql) in CHECKED.items()}

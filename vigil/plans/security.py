@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import enrich, ordered
-from vigil.plans.common import AUTH_EVENTS_CTE, auth_events, hbase_events, hdfs_events, table
+from vigil.plans.common import (AUTH_EVENTS_CTE, HBASE_EVENTS_CTE, auth_events, hbase_events,
+                                 hdfs_events, table)
 from vigil.sources import logs
 
 
@@ -99,3 +100,17 @@ FAILED_LOGIN_ALERTS_SQL = AUTH_EVENTS_CTE + """
         FROM auth_events WHERE NOT allowed)
 SELECT * FROM w WHERE fail_count >= 10
 """
+
+# Reference SQL (DuckDB) of the HBase scope labels: first rule found anywhere
+# in the scope, ignoring case.
+ENRICH_SCOPE_SENSITIVITY_SQL = HBASE_EVENTS_CTE + """
+, hits AS (
+  SELECT e.msg_offset,
+         arg_min(r.sensitivity_type, (r.priority IS NULL, r.priority, r.pattern, r.rule_id))
+             AS sensitivity_type
+  FROM hbase_events e JOIN sensitivity_rules r
+    ON r.kind = 'hbase' AND r.site = e.site AND regexp_matches(e.scope, r.pattern, 'i')
+  GROUP BY e.msg_offset)
+SELECT e.msg_offset, e.site, e.scope, coalesce(h.sensitivity_type, 'NA') AS sensitivity_type
+FROM hbase_events e LEFT JOIN hits h USING (msg_offset)
+"""
