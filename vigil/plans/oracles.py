@@ -74,6 +74,9 @@ CHECKED = {
     "enrich_scope_sensitivity": (security.enrich_scope_sensitivity,
                                  security.ENRICH_SCOPE_SENSITIVITY_SQL),
     "feature_stats": (profiles.feature_stats, profiles.FEATURE_STATS_SQL),
+    "route_alerts": (policy.route_alerts, policy.ROUTE_ALERTS_SQL),
+    "route_log_lines": (security.route_log_lines, security.ROUTE_LOG_LINES_SQL),
+    "stream_union": (security.stream_union, security.STREAM_UNION_SQL),
 }
 
 ORACLES = {name: sql for name, (_, sql) in CHECKED.items()}

@@ -163,3 +163,25 @@ WHERE s1.site IS NULL OR s2.site IS NULL
    OR s1.notification_def IS DISTINCT FROM s2.notification_def
    OR s1.enabled IS DISTINCT FROM s2.enabled OR s1.severity IS DISTINCT FROM s2.severity
 """
+
+# Reference SQL (DuckDB) of the outbox: the channels listed on the current
+# version of each policy, 'store' for alerts with no channel to go to.
+ROUTE_ALERTS_SQL = """
+WITH cur AS (
+  SELECT DISTINCT ON (site, policy_id) site, policy_id, notification_def FROM policies
+  ORDER BY site, policy_id, version DESC
+), listed AS (
+  SELECT site, policy_id, json_extract_string(c.value, '$.channel') AS channel,
+         CASE json_extract_string(c.value, '$.channel')
+              WHEN 'kafka' THEN json_extract_string(c.value, '$.topic')
+              WHEN 'email' THEN json_extract_string(c.value, '$.recipients') END AS target
+  FROM cur, json_each(CASE WHEN json_valid(cur.notification_def)
+                           AND json_type(cur.notification_def) = 'ARRAY'
+                           THEN cur.notification_def ELSE '[]' END) c
+), channels AS (
+  SELECT site, policy_id, channel, min(target) AS target FROM listed
+  WHERE channel IS NOT NULL GROUP BY ALL
+)
+SELECT a.alert_id, coalesce(c.channel, 'store') AS channel, c.target, a.ts
+FROM alert_history a LEFT JOIN channels c ON c.site = a.site AND c.policy_id = a.policy_id
+"""

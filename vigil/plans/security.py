@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import enrich, ordered
-from vigil.plans.common import (AUTH_EVENTS_CTE, HBASE_EVENTS_CTE, auth_events, hbase_events,
-                                 hdfs_events, table)
+from vigil.plans.common import (AUTH_EVENTS_CTE, HBASE_EVENTS_CTE, HDFS_EVENTS_CTE, auth_events,
+                                 hbase_events, hdfs_events, table)
 from vigil.sources import logs
 
 
@@ -114,3 +114,23 @@ ENRICH_SCOPE_SENSITIVITY_SQL = HBASE_EVENTS_CTE + """
 SELECT e.msg_offset, e.site, e.scope, coalesce(h.sensitivity_type, 'NA') AS sensitivity_type
 FROM hbase_events e LEFT JOIN hits h USING (msg_offset)
 """
+
+ROUTE_LOG_LINES_SQL = AUTH_EVENTS_CTE + """
+SELECT r.msg_offset, e."user" AS key,
+       CASE WHEN e.msg_offset IS NULL THEN 'unparsed' WHEN e.allowed THEN 'auth_ok'
+            ELSE 'auth_failed' END AS topic,
+       r.line AS value
+FROM auth_raw r LEFT JOIN auth_events e USING (msg_offset)
+"""
+
+STREAM_UNION_SQL = "WITH h AS (" + HDFS_EVENTS_CTE + "SELECT * FROM hdfs_events), b AS (" \
+    + HBASE_EVENTS_CTE + "SELECT * FROM hbase_events), a AS (" + AUTH_EVENTS_CTE \
+    + """SELECT * FROM auth_events)
+SELECT 'hdfs_audit' AS stream, msg_partition || ':' || msg_offset AS record_id, event_ts, site,
+       "user", allowed, cmd AS action, src AS resource FROM h
+UNION ALL
+SELECT 'hbase_audit', CAST(msg_offset AS VARCHAR), event_ts, site, "user", status = 'allowed',
+       request, scope FROM b
+UNION ALL
+SELECT 'auth', CAST(msg_offset AS VARCHAR), event_ts, site, "user", allowed, NULL, NULL FROM a
+"""
