@@ -144,3 +144,31 @@ def test_fill_forward_matches_brute_force(spark):
         earlier = [r[2] for r in rows if r[0] == k and r[1] <= p and r[2] is not None]
         want = earlier[-1] if earlier else None
         assert got[(k, p)] == want
+
+
+def test_policy_snapshot_diff_on_built_rows(spark):
+    from vigil.operators import alerts, tables
+
+    t1, t2 = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 15)
+    day = dt.timedelta(days=1)
+    # (site, policy_id, version, modified_at, deleted, severity, dedupe_def)
+    rows = [
+        ("s", "kept", 1, t1 - day, False, 1, None),
+        ("s", "kept", 2, t1 + day, False, 1, None),        # version bump only, nulls equal
+        ("s", "changed", 1, t1 - day, False, 1, "d"),
+        ("s", "changed", 2, t1 + day, False, 3, "d"),      # severity differs
+        ("s", "added", 1, t1 + day, False, 1, None),
+        ("s", "deleted", 1, t1 - day, False, 1, None),
+        ("s", "deleted", 2, t2 - day, True, 1, None),      # deleted before the second snapshot
+        ("s", "late", 1, t1 - day, False, 1, None),
+        ("s", "late", 2, t2 + day, False, 5, None),        # edited after the second snapshot
+        ("s", "gone_early", 1, t1 - 2 * day, True, 1, None),  # absent from both snapshots
+    ]
+    pol = spark.createDataFrame(rows, "site string, policy_id string, version int, "
+                                      "modified_at timestamp, deleted boolean, severity int, "
+                                      "dedupe_def string")
+    diff = tables.snapshot_diff(alerts.policies_as_of(pol, t1), alerts.policies_as_of(pol, t2),
+                                ["site", "policy_id"], ["severity", "dedupe_def"])
+    got = sorted(tuple(r) for r in diff.collect())
+    assert got == [("s", "added", "added", None, 1), ("s", "changed", "changed", 1, 2),
+                   ("s", "deleted", "deleted", 1, None)]
