@@ -77,6 +77,8 @@ CHECKED = {
     "route_alerts": (policy.route_alerts, policy.ROUTE_ALERTS_SQL),
     "route_log_lines": (security.route_log_lines, security.ROUTE_LOG_LINES_SQL),
     "stream_union": (security.stream_union, security.STREAM_UNION_SQL),
+    "host_usage": (collector.host_usage, collector.HOST_USAGE_SQL),
+    "usage_ratio_filter": (collector.usage_ratio_filter, collector.USAGE_RATIO_FILTER_SQL),
 }
 
 ORACLES = {name: sql for name, (_, sql) in CHECKED.items()}
