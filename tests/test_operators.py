@@ -172,3 +172,15 @@ def test_policy_snapshot_diff_on_built_rows(spark):
     got = sorted(tuple(r) for r in diff.collect())
     assert got == [("s", "added", "added", None, 1), ("s", "changed", "changed", 1, 2),
                    ("s", "deleted", "deleted", 1, None)]
+
+
+def test_previous_row_matches_brute_force(spark):
+    rows = _events()
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r.id: (r.prev_v, r.prev_id) for r in ordered.previous_row(
+        df, ["k"], ["ts", "id"], "ts", ["v", "id"]).collect()}
+    assert len(got) == len(rows)
+    for i, k, t, _, _ in rows:
+        before = sorted((r for r in rows if r[1] == k and (r[2], r[0]) < (t, i)),
+                        key=lambda r: (r[2], r[0]))
+        assert got[i] == ((before[-1][4], before[-1][0]) if before else (None, None))

@@ -11,6 +11,7 @@ only a bounded amount of context across bucket edges:
 * :func:`next_match`              the first later row of the key meeting a test
 * :func:`followed_within`         the first later row within T meeting a pair test
 * :func:`fill_forward`            the nearest earlier non-null value of a column
+* :func:`previous_row`            columns of the row just before, in key order
 """
 
 from __future__ import annotations
@@ -138,6 +139,34 @@ def fill_forward(df: DataFrame, keys: list[str], pos: str, value: str, out: str,
     return j.withColumn(out, F.coalesce("__local", "__carry")).drop(blk, "__local", "__carry")
 
 
+def previous_row(df: DataFrame, keys: list[str], order: list[str], ts: str,
+                 cols: list[str], prefix: str = "prev_") -> DataFrame:
+    """Add ``prefix + c`` for each of ``cols``: its value on the row just
+    before this one in the key's ``order`` (null for the key's first row).
+
+    ``order`` must start with the time column ``ts`` and be unique per row.
+    Rows look back within their (key, day) in parallel; the first row of a
+    day takes the last row of the key's previous day with rows, from a small
+    per-(key, day) table.
+    """
+    chunk = "__chunk"
+    d = df.withColumn(chunk, _day_chunk(ts))
+    w = Window.partitionBy(*keys, chunk).orderBy(*order)
+    d = d.withColumn("__first", F.row_number().over(w) == 1)
+    for c in cols:
+        d = d.withColumn(f"__lag_{c}", F.lag(c).over(w))
+    last = d.groupBy(*keys, chunk).agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols]),
+                 F.struct(*[F.col(c) for c in order])).alias("__last"))
+    w_prev = Window.partitionBy(*keys).orderBy(chunk)
+    last = last.select(*keys, chunk, F.lag("__last").over(w_prev).alias("__carry"))
+    j = null_safe_join(d, last, keys + [chunk])
+    for c in cols:
+        j = j.withColumn(prefix + c, F.when(F.col("__first"), F.col("__carry")[c])
+                         .otherwise(F.col(f"__lag_{c}")))
+    return j.drop(chunk, "__first", "__carry", *[f"__lag_{c}" for c in cols])
+
+
 def last_rows_count(df: DataFrame, keys: list[str], order: list[str], ts: str,
                     flag: Column, n: int, out: str) -> DataFrame:
     """Add ``out`` = number of flagged rows among the row and the n - 1 before it.
