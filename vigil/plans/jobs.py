@@ -227,3 +227,24 @@ HAVING bool_or(fetched_at >= TIMESTAMPTZ '2026-03-15 00:00:00+00'
                AND (state = 'RUNNING'
                     OR finished_at >= TIMESTAMPTZ '2026-03-15 00:00:00+00' - INTERVAL 1 HOUR))
 """
+
+HIVE_QUERY_OPERATIONS_SQL = r"""
+WITH q AS (
+  SELECT DISTINCT ON (job_id) job_id, conf['mapreduce.job.user.name'] AS "user",
+         conf['hive.current.database'] AS database,
+         regexp_replace(conf['hive.query.string'], '^(?:\s*--[^\n]*(?:\n|$))*\s*', '') AS stmt
+  FROM job_confs
+  WHERE conf IS NOT NULL AND conf['hive.query.string'] <> ''
+  ORDER BY job_id, fetched_at DESC
+), w AS (SELECT *, upper(regexp_extract(stmt, '^([A-Za-z]+)', 1)) AS word FROM q)
+SELECT job_id, "user", database,
+       CASE WHEN word IN ('SELECT', 'INSERT') THEN 'SELECT'
+            WHEN word IN ('CREATE', 'DROP', 'ALTER', 'DELETE', 'UPDATE') THEN word
+            ELSE 'OTHER' END AS operation,
+       CASE WHEN word = 'INSERT' THEN lower(nullif(coalesce(
+           nullif(regexp_extract(stmt, '(?is)^INSERT\s+(?:OVERWRITE|INTO)\s+TABLE\s+([^\s(;]+)', 1), ''),
+           CASE WHEN NOT regexp_matches(stmt, '(?is)^INSERT\s+INTO\s+TABLE\s')
+                THEN regexp_extract(stmt, '(?is)^INSERT\s+INTO\s+([^\s(;]+)', 1) END), ''))
+       END AS target
+FROM w
+"""

@@ -79,6 +79,7 @@ CHECKED = {
     "stream_union": (security.stream_union, security.STREAM_UNION_SQL),
     "host_usage": (collector.host_usage, collector.HOST_USAGE_SQL),
     "usage_ratio_filter": (collector.usage_ratio_filter, collector.USAGE_RATIO_FILTER_SQL),
+    "hive_query_operations": (jobs.hive_query_operations, jobs.HIVE_QUERY_OPERATIONS_SQL),
 }
 
 ORACLES = {name: sql for name, (_, sql) in CHECKED.items()}
