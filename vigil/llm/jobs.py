@@ -2,14 +2,56 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import simhash
+from vigil.llm import decontamination, line_dedup, simhash, toxicity, trie_bpe
 from vigil.sources.tables import read_table
 
+TOXIC_FROM = 0.7
+
+
+def default_tokenizer() -> str:
+    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that repeats another document's or its own, with the keeper's id."""
+    return line_dedup.duplicate_lines(read_table(spark, data_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the decoded text."""
+    vocabulary = trie_bpe.read_vocabulary(tokenizer or default_tokenizer())
+    return trie_bpe.encode_documents(read_table(spark, data_dir, "documents"), vocabulary,
+                                     with_ids=False)
+
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint (hexadecimal) and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.Model:
+    """Model learnt from the labelled documents outside the held-out third."""
+    labels = read_table(spark, data_dir, "labels").where(~toxicity.held_out(F.col("doc_id")))
+    return toxicity.train(read_table(spark, data_dir, "documents"), labels)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a document is toxic, and whether it reaches the rejection limit."""
+    scored = toxicity.toxicity(read_table(spark, data_dir, "documents"),
+                               toxicity_model(spark, data_dir))
+    return scored.select("doc_id", F.coalesce(toxicity.held_out(F.col("doc_id")), F.lit(False))
+                         .alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, whole or edited, with their place and score."""
+    return decontamination.leaked_items(read_table(spark, data_dir, "documents"),
+                                        read_table(spark, data_dir, "benchmark"))

@@ -90,8 +90,8 @@ def duplicate_lines(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY,
         longer = F.greatest(F.length("l.normal"), F.length("r.normal"))
         most = F.floor(longer * (1 - least_similarity)).cast("int")
         near = F.bit_count(F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))) <= max_bits
-        return pairs.where(near).where(F.abs(F.length("l.normal") - F.length("r.normal")) <= most
-                                       ).where(F.levenshtein("l.normal", "r.normal") <= most)
+        edits = F.call_function("levenshtein", "l.normal", "r.normal", most)  # -1: too many
+        return pairs.where(near & (edits >= 0))
 
     groups = bucket_components(crowd.join(texts, "id"), similar)
     lines = lines.join(groups.withColumnRenamed("node", "id"), "id", "left").select(

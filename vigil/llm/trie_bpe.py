@@ -9,7 +9,7 @@ from hashlib import sha256
 
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The byte-level pre-tokenizer's split: contractions, letters, digits, other signs, space.
@@ -166,7 +166,7 @@ class TrieEncoder:
 _ENCODERS: dict[int, TrieEncoder] = {}
 
 
-def read_vocabulary(spark: SparkSession, path: str) -> str:
+def read_vocabulary(path: str) -> str:
     """Contents of a tokenizer file in JSON, read by the driver."""
     with open(path, encoding="utf-8") as file:
         return file.read()
