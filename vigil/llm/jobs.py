@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import decontamination, line_dedup, simhash, toxicity, trie_bpe
+from vigil.llm import (decontamination, line_dedup, personal_data, quality, secret_scan, simhash,
+                       substring_dedup, toxicity, trie_bpe)
 from vigil.sources.tables import read_table
 
 TOXIC_FROM = 0.7
 
 
+def _of_kind(spans: str, kind_no: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind_no"] == kind_no)).cast("long")
+
+
 def default_tokenizer() -> str:
     """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -55,3 +60,35 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents, whole or edited, with their place and score."""
     return decontamination.leaked_items(read_table(spark, data_dir, "documents"),
                                         read_table(spark, data_dir, "benchmark"))
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that each document loses to passages of earlier documents, and the rest's digest."""
+    return substring_dedup.without_repeated_passages(read_table(spark, data_dir, "documents"),
+                                                     with_text=False)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept."""
+    return quality.judge(read_table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of secrets of each known format per document, and the spans of all secrets."""
+    found = secret_scan.secrets(read_table(spark, data_dir, "documents"))
+    known = F.filter("spans", lambda s: s["kind_no"] < 3)
+    counts = [_of_kind("spans", k).alias(f"n_{kind}")
+              for k, kind in enumerate(secret_scan.KINDS[:3])]
+    return found.select("doc_id", *counts,
+                        F.sha2(secret_scan.listed(known), 256).alias("base_sha256"),
+                        secret_scan.listed(F.col("spans")).alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of personal data of each fixed format per document, and all found spans."""
+    found = personal_data.personal_data(read_table(spark, data_dir, "documents"))
+    kinds = personal_data.KINDS
+    known = F.filter("spans", lambda s: s["kind_no"] < 4)
+    return found.select("doc_id", *[_of_kind("spans", k).alias(f"n_{kinds[k]}") for k in range(4)],
+                        F.sha2(secret_scan.listed(known, kinds), 256).alias("base_sha256"),
+                        secret_scan.listed(F.col("spans"), kinds).alias("spans"))

@@ -77,23 +77,29 @@ def duplicate_lines(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY,
         F.min(F.struct("doc_id", "line_no", "part_no")).alias("first"), F.count("*").alias("n"))
     lines = write_snapshot(spark, lines, "duplicate_lines", "lines")
 
-    keyed = lines.select("id", "fingerprint",
-                         F.explode(block_buckets(F.col("fingerprint"), max_bits)).alias("bucket"))
+    keyed = lines.select("id", F.explode(block_buckets(F.col("fingerprint"), max_bits))
+                         .alias("bucket"))
     crowd = crowded(keyed)
     # The text of a line is fetched only where another line shares one of its buckets.
-    texts = (parts.select(F.xxhash64("normal").alias("id"), "normal")
-             .join(crowd.select("id").distinct(), "id")
-             .groupBy("id").agg(F.min("normal").alias("normal")))
+    crowd_lines = lines.join(crowd.select("id").distinct(), "id").select("id", "fingerprint")
+    texts = (parts.select(F.xxhash64("normal").alias("id"), "normal").join(crowd_lines, "id")
+             .groupBy("id").agg(F.min("fingerprint").alias("fingerprint"),
+                                F.min("normal").alias("normal")))
     texts = write_snapshot(spark, texts, "duplicate_lines", "texts")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        longer = F.greatest(F.length("l.normal"), F.length("r.normal"))
+        bits, text = texts.select("id", "fingerprint"), texts.select("id", "normal")
+        for side in ("a", "b"):
+            pairs = pairs.join(bits.toDF(side, f"bits_{side}"), side)
+        pairs = pairs.where(F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= max_bits)
+        for side in ("a", "b"):
+            pairs = pairs.join(text.toDF(side, f"text_{side}"), side)
+        longer = F.greatest(F.length("text_a"), F.length("text_b"))
         most = F.floor(longer * (1 - least_similarity)).cast("int")
-        near = F.bit_count(F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))) <= max_bits
-        edits = F.call_function("levenshtein", "l.normal", "r.normal", most)  # -1: too many
-        return pairs.where(near & (edits >= 0))
+        edits = F.call_function("levenshtein", "text_a", "text_b", most)  # -1: too many
+        return pairs.where(edits >= 0).select("a", "b")
 
-    groups = bucket_components(crowd.join(texts, "id"), similar)
+    groups = bucket_components(crowd, similar)
     lines = lines.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "id", "first", "n", F.coalesce("component", "id").alias("component"))
     kept = lines.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("n"))

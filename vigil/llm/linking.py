@@ -61,38 +61,34 @@ def block_buckets(value: Column, max_bits: int) -> Column:
 
 
 def crowded(keyed: DataFrame) -> DataFrame:
-    """Rows of the buckets that hold more than one item, with the smallest as ``lead``."""
-    shared = (keyed.groupBy("bucket").agg(F.min("id").alias("lead"), F.max("id").alias("last"))
-              .where("lead < last").select("bucket", "lead"))
-    return write_snapshot(keyed.sparkSession, keyed.join(shared, "bucket"), "components", "buckets")
+    """Rows (``bucket``, ``id``) of the buckets that hold more than one item."""
+    shared = keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    return write_snapshot(keyed.sparkSession, keyed.join(shared, "bucket", "left_semi"),
+                          "components", "buckets")
 
 
 def bucket_components(crowd: DataFrame, verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components of the items that share a bucket and pass a check.
 
-    ``crowd`` comes from ``crowded``, with any columns that the check reads.
-    ``verified`` takes pairs (``l`` and ``r`` structs of those columns and ``id``)
-    and keeps the linked ones.  Every item is first checked against the smallest
-    item of each of its buckets.  After that only pairs of different groups are
-    compared, so a dense group is joined up by a few links per member instead of
-    all its pairs; the groups are those that all pairs would give.
+    ``crowd`` comes from ``crowded``.  ``verified`` takes pairs of ids (``a`` < ``b``,
+    each pair once) and keeps the linked ones.  Every item is first checked against
+    the smallest item of each of its buckets.  After that only pairs of different
+    groups are compared, so a dense group is joined up by a few links per member
+    instead of all its pairs; the groups are those that all pairs would give.
     """
     spark = crowd.sparkSession
-    item = F.struct(*[c for c in crowd.columns if c not in ("bucket", "lead")])
-    leads = crowd.where("id = lead").select("bucket", item.alias("l"))
-    leads = verified(crowd.where("id <> lead").select("bucket", item.alias("r"))
-                     .join(leads, "bucket").select("l", "r"))
-    leads = write_snapshot(spark, leads.select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
-                           .distinct(), "components", "leads")
+    least = crowd.groupBy("bucket").agg(F.min("id").alias("a"))
+    leads = verified(crowd.select("bucket", F.col("id").alias("b")).join(least, "bucket")
+                     .where("a < b").select("a", "b").distinct())
+    leads = write_snapshot(spark, leads, "components", "leads")
     groups = connected_components(leads)
     named = (crowd.join(groups.withColumnRenamed("node", "id"), "id", "left")
              .withColumn("component", F.coalesce("component", "id")))
     # One of two items of different groups is outside its bucket's smallest group.
     mixed = (named.groupBy("bucket").agg(F.min("component").alias("low"),
                                          F.max("component").alias("high")).where("low < high"))
-    named = named.select("bucket", item.alias("r"), F.col("component").alias("rc"))
-    outside = (named.join(mixed, "bucket").where("rc > low")
-               .select("bucket", F.col("r").alias("l"), F.col("rc").alias("lc")))
-    rest = verified(outside.join(named, "bucket").where("lc > rc").select("l", "r"))
-    rest = rest.select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
-    return connected_components(leads.union(rest))
+    others = (named.join(mixed, "bucket").where("component > low")
+              .select("bucket", F.col("id").alias("x"), F.col("component").alias("cx")))
+    pairs = (others.join(named, "bucket").where("cx > component")
+             .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
+    return connected_components(leads.union(verified(pairs)))

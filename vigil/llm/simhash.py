@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -57,24 +56,20 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id"
     return kept.mapInArrow(each, f"`{id_col}` long, fingerprint long")
 
 
-def _pivot_table(value: Column) -> list[Column]:
-    """Hamming distances to the reference fingerprints, eight to a long."""
+def _pivot_table(fingerprints: DataFrame) -> DataFrame:
+    """``id`` and its Hamming distances to the reference fingerprints."""
     pivots = np.random.default_rng(7).integers(-2**63, 2**63 - 1, PIVOTS, dtype=np.int64).tolist()
-    tables = []
-    for k in range(0, PIVOTS, 8):
-        lanes = [F.shiftleft(F.bit_count(value.bitwiseXOR(F.lit(p))).cast("long"), 8 * i)
-                 for i, p in enumerate(pivots[k: k + 8])]
-        tables.append(reduce(Column.bitwiseOR, lanes).alias(f"pivots{k // 8}"))
-    return tables
+    return fingerprints.select("id", *[F.bit_count(F.col("id").bitwiseXOR(F.lit(p))).cast("byte")
+                                       .alias(f"p{k}") for k, p in enumerate(pivots)])
 
 
-def _within(pairs: DataFrame, max_bits: int) -> DataFrame:
+def _within(pairs: DataFrame, pivots: DataFrame, max_bits: int) -> DataFrame:
     """Pairs at most ``max_bits`` apart: the pivot distances discard, the bits decide."""
-    gaps = [F.abs(F.shiftright(f"l.{t}", 8 * i).bitwiseAND(F.lit(127))
-                  - F.shiftright(f"r.{t}", 8 * i).bitwiseAND(F.lit(127)))
-            for t in (f"pivots{k}" for k in range(PIVOTS // 8)) for i in range(8)]
-    return pairs.where((F.greatest(*gaps) <= max_bits)
-                       & (F.bit_count(F.col("l.id").bitwiseXOR(F.col("r.id"))) <= max_bits))
+    for side in ("a", "b"):
+        pairs = pairs.join(pivots.toDF(side, *[f"{side}{k}" for k in range(PIVOTS)]), side)
+    gaps = [F.abs(F.col(f"a{k}") - F.col(f"b{k}")) for k in range(PIVOTS)]
+    return (pairs.where(F.greatest(*gaps) <= max_bits)
+            .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
@@ -91,13 +86,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
     """
     marks = write_snapshot(docs.sparkSession, fingerprints(docs, shingle_words, id_col, text_col),
                            "near_duplicates", "fingerprints")
-    value = F.col("id")
     distinct = (marks.where(F.col(id_col).isNotNull())
                 .groupBy(F.col("fingerprint").alias("id")).agg(F.min(id_col).alias("lead")))
     distinct = write_snapshot(docs.sparkSession, distinct, "near_duplicates", "distinct")
-    keyed = distinct.select("id", *_pivot_table(value),
-                            F.explode(block_buckets(value, max_bits)).alias("bucket"))
-    groups = bucket_components(crowded(keyed), lambda pairs: _within(pairs, max_bits))
+    keyed = distinct.select("id", F.explode(block_buckets(F.col("id"), max_bits)).alias("bucket"))
+    crowd = crowded(keyed)
+    pivots = write_snapshot(docs.sparkSession, _pivot_table(crowd.select("id").distinct()),
+                            "near_duplicates", "pivots")
+    groups = bucket_components(crowd, lambda pairs: _within(pairs, pivots, max_bits))
     named = (distinct.join(groups.withColumnRenamed("node", "id"), "id", "left")
              .select("id", "lead", F.coalesce("component", "id").alias("component")))
     leads = named.groupBy("component").agg(F.min("lead").alias("component_id"))
