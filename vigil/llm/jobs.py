@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import (decontamination, line_dedup, personal_data, quality, secret_scan, simhash,
-                       substring_dedup, toxicity, trie_bpe)
+from vigil.llm import (decontamination, language, line_dedup, personal_data, quality, secret_scan,
+                       simhash, substring_dedup, toxicity, trie_bpe)
 from vigil.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -92,3 +92,9 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *[_of_kind("spans", k).alias(f"n_{kinds[k]}") for k in range(4)],
                         F.sha2(secret_scan.listed(known, kinds), 256).alias("base_sha256"),
                         secret_scan.listed(F.col("spans"), kinds).alias("spans"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every web page, learnt from the documents that name theirs."""
+    model = language.train(read_table(spark, data_dir, "documents"))
+    return language.identify(read_table(spark, data_dir, "pages"), model)
