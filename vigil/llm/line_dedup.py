@@ -31,6 +31,15 @@ def _normal(part: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(part), r"[\x00-/:-@\[-`{-\x7f]+", " "))
 
 
+def _letters(normal: Column) -> Column:
+    """One letter for each word, so that an edit distance of such strings counts words.
+
+    Two different words have the same letter in one of 255 cases.
+    """
+    return F.array_join(F.transform(F.split(normal, " "), lambda word: F.char(
+        F.pmod(F.xxhash64(word), F.lit(255)) + 1)), "")
+
+
 def _all_parts(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(line_parts(F.col("text"))).alias("line_no", "parts"))
     parts = lines.select("doc_id", "line_no", F.posexplode("parts").alias("part_no", "part"))
@@ -63,8 +72,8 @@ def duplicate_lines(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY,
     document that keeps the group's first occurrence by id and place.  Lines are
     compared without case and punctuation; equal ones are one item.  Two different
     lines are linked when their SimHash fingerprints differ in at most ``max_bits``
-    bits and their edit distance is at most ``1 - least_similarity`` of the longer
-    one; links chain.  Lines under five words stay.  Rows without an id or text
+    bits and their edit distance, in words, is at most ``1 - least_similarity`` of the
+    longer one; links chain.  Lines under five words stay.  Rows without an id or text
     have no lines here.
     """
     spark = docs.sparkSession
@@ -80,15 +89,16 @@ def duplicate_lines(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY,
     keyed = lines.select("id", F.explode(block_buckets(F.col("fingerprint"), max_bits))
                          .alias("bucket"))
     crowd = crowded(keyed)
-    # The text of a line is fetched only where another line shares one of its buckets.
+    # The words of a line are fetched only where another line shares one of its buckets.
     crowd_lines = lines.join(crowd.select("id").distinct(), "id").select("id", "fingerprint")
-    texts = (parts.select(F.xxhash64("normal").alias("id"), "normal").join(crowd_lines, "id")
+    texts = (parts.select(F.xxhash64("normal").alias("id"), _letters(F.col("normal")).alias("letters"))
+             .join(crowd_lines, "id")
              .groupBy("id").agg(F.min("fingerprint").alias("fingerprint"),
-                                F.min("normal").alias("normal")))
+                                F.min("letters").alias("letters")))
     texts = write_snapshot(spark, texts, "duplicate_lines", "texts")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        bits, text = texts.select("id", "fingerprint"), texts.select("id", "normal")
+        bits, text = texts.select("id", "fingerprint"), texts.select("id", "letters")
         for side in ("a", "b"):
             pairs = pairs.join(bits.toDF(side, f"bits_{side}"), side)
         pairs = pairs.where(F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= max_bits)

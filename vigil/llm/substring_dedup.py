@@ -107,7 +107,10 @@ def without_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS,
     input.  A null text has no words; a row without an id loses none.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marked = docs.join(repeated_passages(docs, window_words), "doc_id", "left")
+    # With the same filter here and there, the texts are shuffled by id only once.
+    named = docs.where("doc_id is not null")
+    marked = named.join(repeated_passages(named, window_words), "doc_id", "left").union(
+        docs.where("doc_id is null").withColumn("places", F.lit(None).cast("array<bigint>")))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
