@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 
 import pyarrow as pa
@@ -163,7 +164,10 @@ class TrieEncoder:
                    b"".join([raw for _, raw in pairs]).decode(errors="replace"))
 
 
-_ENCODERS: dict[int, TrieEncoder] = {}
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> TrieEncoder:
+    """A worker keeps its encoder, and the words that it knows, for later tasks."""
+    return TrieEncoder(vocabulary)
 
 
 def read_vocabulary(path: str) -> str:
@@ -187,10 +191,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
                         ("decoded_sha256", pa.string()), *more])
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if shared.id not in _ENCODERS:  # a worker keeps its encoder for later tasks
-            _ENCODERS.clear()
-            _ENCODERS[shared.id] = TrieEncoder(shared.value)
-        encoder = _ENCODERS[shared.id]
+        encoder = _encoder(shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
