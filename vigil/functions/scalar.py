@@ -7,6 +7,8 @@ whole value unless named ``*_find``.  Null input gives null.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,8 +38,9 @@ def replace_all(c: Column, pattern: str, replacement: str) -> Column:
 
 
 def replace_first(c: Column, pattern: str, replacement: str) -> Column:
-    """Replace the first match only."""
-    return F.regexp_replace(c, "^(.*?)(?:" + pattern + ")", "$1" + replacement)
+    """Replace the first match only; ``$1`` is the first group of ``pattern``."""
+    moved = re.sub(r"\$(\d)", lambda group: f"${int(group[1]) + 1}", replacement)
+    return F.regexp_replace(c, r"\A([\s\S]*?)(?:" + pattern + ")", "$1" + moved)
 
 
 def to_hex(c: Column) -> Column:
@@ -52,10 +55,6 @@ def equals_ignore_case(a: Column, b: Column) -> Column:
     return F.lower(a) == F.lower(b)
 
 
-def contains_ignore_case(a: Column, b: Column) -> Column:
-    return F.contains(F.lower(a), F.lower(b))
-
-
 def regexp_ignore_case(c: Column, pattern: str) -> Column:
     return F.regexp_like(c, F.lit("(?i)^(?:" + pattern + ")$"))
 

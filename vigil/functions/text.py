@@ -76,14 +76,14 @@ def full_match(c: Column, pattern: Column | str, ignore_case: bool = False) -> C
     anchors: ``a|b`` becomes ``^(?:a|b)$``.
     """
     p = F.lit(pattern) if isinstance(pattern, str) else pattern
-    flags = F.lit("(?i)" if ignore_case else "")
+    flags = F.lit("(?iu)" if ignore_case else "")
     return F.regexp_like(c, F.concat(flags, F.lit("^(?:"), p, F.lit(")$")))
 
 
 def found_in(c: Column, pattern: Column | str, ignore_case: bool = False) -> Column:
     """True when the regular expression is found anywhere in the value."""
     p = F.lit(pattern) if isinstance(pattern, str) else pattern
-    flags = F.lit("(?i)" if ignore_case else "")
+    flags = F.lit("(?iu)" if ignore_case else "")
     return F.regexp_like(c, F.concat(flags, p))
 
 

@@ -1,6 +1,6 @@
 """Alert policies: validation, evaluation, rendering, routing and suppression.
 
-Policy definitions are a small, size-checked table, so they are read on the
+Policy definitions are a small table that people write, so they are read on the
 driver and compiled into Spark expressions.  All stateless policies of a
 stream are then evaluated in one pass over the events: each policy becomes a
 ``when(site = s AND expr, policy)`` entry of an array that is exploded, so no
@@ -10,6 +10,7 @@ join between events and policies is needed.
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.operators import sequential
-from vigil.operators.enrich import broadcast_if_small
+from vigil.session import without_ansi
 
 # Event columns a policy of each application may name (case-insensitive).
 APPLICATION_COLUMNS: dict[str, dict[str, str]] = {
@@ -36,8 +37,11 @@ APPLICATION_COLUMNS: dict[str, dict[str, str]] = {
                         "value": "double"},
 }
 
-# Largest policy table compiled on the driver.
-POLICIES_MAX = 10_000
+# What an expression may hold besides column names: single-quoted text, numbers,
+# comparisons, lists and these words.
+EXPRESSION_PARTS = re.compile(r"'(?:[^']|'')*'|[0-9]+(?:\.[0-9]+)?|[A-Za-z_][A-Za-z0-9_]*"
+                              r"|<=|>=|<>|!=|[=<>(),-]|\s+")
+EXPRESSION_WORDS = {"and", "or", "not", "in", "like", "between", "is", "null", "true", "false"}
 
 DEDUPE_SCHEMA = "struct<alertDedupIntervalMin:int, emailDedupIntervalMin:int, fields:array<string>>"
 CHANNELS_SCHEMA = "array<struct<channel:string, topic:string, recipients:string>>"
@@ -82,13 +86,19 @@ def check_expression(spark: SparkSession, application: str, policy_def: str | No
     expr = spec.get("expression") if isinstance(spec, dict) else None
     if not isinstance(expr, str) or not expr.strip():
         return Verdict(False, "no expression string", None)
+    rest = EXPRESSION_PARTS.sub("", expr)
+    if rest:
+        return Verdict(False, f"not allowed in an expression: {rest[0]!r}", expr)
+    names = [p for p in EXPRESSION_PARTS.findall(expr) if p[0].isalpha() or p[0] == "_"]
+    other = [n for n in names if n.lower() not in EXPRESSION_WORDS and n.lower() not in cols]
+    if other:
+        return Verdict(False, f"neither a column nor a comparison word: {', '.join(other)}", expr)
     schema = T.StructType.fromDDL(", ".join(f"`{c}` {t}" for c, t in cols.items()))
     empty = spark.createDataFrame([], schema)
     try:
         dtype = empty.select(F.expr(expr).alias("__p")).schema["__p"].dataType
     except Exception as e:  # parse and analysis errors both mean invalid
-        msg = str(e).strip().splitlines()[0] if str(e).strip() else type(e).__name__
-        return Verdict(False, msg[:500], expr)
+        return Verdict(False, str(e).strip() or type(e).__name__, expr)
     if not isinstance(dtype, T.BooleanType):
         return Verdict(False, f"expression is {dtype.simpleString()}, not boolean", expr)
     return Verdict(True, None, expr)
@@ -98,11 +108,8 @@ def validate_policies(spark: SparkSession, policies: DataFrame) -> DataFrame:
     """One row per current filter policy: valid flag and reason when invalid."""
     cur = current_policies(policies).where(F.col("policy_type") == "filter") \
         .select("site", "policy_id", "version", "application", "policy_def", "live")
-    rows = cur.limit(POLICIES_MAX + 1).collect()
-    if len(rows) > POLICIES_MAX:
-        raise ValueError(f"more than {POLICIES_MAX} current filter policies")
     out = []
-    for r in rows:
+    for r in cur.collect():
         v = check_expression(spark, r["application"], r["policy_def"])
         out.append((r["site"], r["policy_id"], r["version"], r["application"], v.valid,
                     v.reason, v.expression, r["live"]))
@@ -124,7 +131,8 @@ def evaluate(events: DataFrame, rows: list, application: str) -> DataFrame:
     """One row per (policy, event) of the same site whose expression is true.
 
     Adds ``policy_id``, ``application`` and ``alert_executor_id``.  Null and
-    false both mean no match.
+    false both mean no match, and so does a comparison of text that isn't a number
+    with a number.
     """
     hit_type = "struct<policy_id:string, application:string, alert_executor_id:string>"
     hits = [F.when((F.col("site") == F.lit(r["site"]))
@@ -134,7 +142,8 @@ def evaluate(events: DataFrame, rows: list, application: str) -> DataFrame:
                             F.lit(r["alert_executor_id"]).alias("alert_executor_id")))
             for r in rows]
     arr = F.array_compact(F.array(*hits)) if hits else F.array().cast(f"array<{hit_type}>")
-    out = events.withColumn("__hit", F.explode(arr))
+    with without_ansi(events.sparkSession):
+        out = events.withColumn("__hit", F.explode(arr))
     return out.select("*", "__hit.*").drop("__hit")
 
 
@@ -159,7 +168,6 @@ def with_dedupe_settings(alerts: DataFrame, policies: DataFrame) -> DataFrame:
     cur = current_policies(policies).select(
         F.col("site").alias("__ps"), F.col("policy_id").alias("__pp"),
         F.from_json("dedupe_def", DEDUPE_SCHEMA).alias("__dd"))
-    cur = broadcast_if_small(cur)
     j = alerts.join(cur, (alerts["site"] == cur["__ps"]) & (alerts["policy_id"] == cur["__pp"]),
                     "left")
     return j.withColumn("__interval", F.col("__dd.alertDedupIntervalMin")) \
@@ -205,7 +213,9 @@ def route(alerts: DataFrame, policies: DataFrame) -> DataFrame:
 
 
 def policies_channels_lists(policies: DataFrame) -> DataFrame:
-    ch = policy_channels(policies)
-    lists = ch.groupBy("site", "policy_id").agg(
+    """Channels of every current policy; one that names none has an empty list."""
+    lists = policy_channels(policies).groupBy("site", "policy_id").agg(
         F.collect_list(F.struct("channel", "target")).alias("__channels"))
-    return broadcast_if_small(lists)
+    none = F.array().cast(lists.schema["__channels"].dataType)
+    return current_policies(policies).select("site", "policy_id").join(
+        lists, ["site", "policy_id"], "left").withColumn("__channels", F.coalesce("__channels", none))

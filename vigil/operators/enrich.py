@@ -1,8 +1,7 @@
 """Enrichment of events with network zones and sensitivity labels.
 
-The lookup tables are small dimensions (a zone map, a rule catalog).  Their
-size is checked before they are broadcast; a catalog over the limit is joined
-by site instead of being compiled into the expression.
+Spark broadcasts the zone map where its size in bytes allows it.  The rule catalog
+is compiled into one expression with literal patterns.
 """
 
 from __future__ import annotations
@@ -12,18 +11,6 @@ from pyspark.sql import functions as F
 
 from vigil.functions.text import found_in, full_match
 
-# Largest lookup table sent whole to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-# Largest rule catalog compiled into one CASE expression with literal patterns.
-COMPILED_RULES_MAX = 2_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only when the table is proven to be small."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def enrich_zone(events: DataFrame, zones: DataFrame, host_col: str = "host",
                 out: str = "security_zone") -> DataFrame:
     """Left join on the exact address; 'NA' when unmatched or the zone is null.
@@ -32,7 +19,6 @@ def enrich_zone(events: DataFrame, zones: DataFrame, host_col: str = "host",
     """
     z = zones.select(F.col("iphost").alias("__iphost"),
                      F.col("security_zone").alias("__zone")).dropDuplicates(["__iphost"])
-    z = broadcast_if_small(z)
     j = events.join(z, events[host_col] == z["__iphost"], "left")
     return j.withColumn(out, F.coalesce(F.col("__zone"), F.lit("NA"))).drop("__iphost", "__zone")
 
@@ -55,29 +41,15 @@ def label_by_rules(events: DataFrame, rules: DataFrame, kind: str, value: Column
 
     ``mode`` 'full': the pattern must match the whole value; 'find': it may
     match anywhere.  Both ignore case, and the value is always literal text.
-    Small catalogs become one CASE expression with literal patterns (compiled
-    once per task); large ones are joined by site as a sorted rule array.
+    The catalog becomes one CASE expression with literal patterns, compiled once
+    per task.
     """
-    r = ordered_rules(rules, kind)
-    n = r.limit(COMPILED_RULES_MAX + 1).count()
     test = full_match if mode == "full" else found_in
-    dflt = F.lit(default).cast("string")
-    if n <= COMPILED_RULES_MAX:
-        rows = sorted(r.collect(), key=_rule_sort_key)
-        expr = None
-        for row in rows:
-            cond = (F.col(site_col) == F.lit(row["site"])) & \
-                F.coalesce(test(value, row["pattern"], ignore_case=True), F.lit(False))
-            expr = (F.when(cond, F.lit(row["sensitivity_type"])) if expr is None
-                    else expr.when(cond, F.lit(row["sensitivity_type"])))
-        expr = dflt if expr is None else expr.otherwise(dflt)
-        return events.withColumn(out, expr)
-    per_site = r.groupBy(F.col("site").alias("__rsite")).agg(
-        F.array_sort(F.collect_list(F.struct(
-            F.isnull("priority").alias("pn"), F.col("priority").alias("p"),
-            F.col("pattern").alias("pattern"), F.col("rule_id").alias("id"),
-            F.col("sensitivity_type").alias("t")))).alias("__rules"))
-    j = events.join(per_site, events[site_col] == per_site["__rsite"], "left")
-    hit = F.get(F.filter(F.coalesce("__rules", F.array().cast(per_site.schema["__rules"].dataType)),
-                         lambda x: F.coalesce(test(value, x["pattern"], True), F.lit(False))), 0)
-    return j.withColumn(out, F.coalesce(hit["t"], dflt)).drop("__rsite", "__rules")
+    cases = F
+    for rule in sorted(ordered_rules(rules, kind).collect(), key=_rule_sort_key):
+        hit = (F.col(site_col) == F.lit(rule["site"])) & test(value, rule["pattern"], ignore_case=True)
+        cases = cases.when(hit, F.lit(rule["sensitivity_type"]))
+    label = F.lit(default).cast("string")
+    if cases is not F:
+        label = cases.otherwise(label)
+    return events.withColumn(out, label)

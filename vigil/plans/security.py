@@ -48,11 +48,6 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(hbase_events(spark, data_dir), HBASE_STREAM_SCHEMA, ["msg_offset"])
 
 
-def auth_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Authorization and authentication lines to user allow/deny events."""
-    return auth_events(spark, data_dir)
-
-
 def failed_login_alerts(spark: SparkSession, data_dir: str, threshold: int = 10) -> DataFrame:
     """Failed logins at which the user has 10 or more failures in the last 5 minutes."""
     ev = auth_events(spark, data_dir).where(~F.col("allowed")) \
