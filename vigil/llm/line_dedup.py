@@ -26,31 +26,31 @@ def line_parts(text: Column) -> Column:
             F.regexp_extract_all(line, F.lit(f"(?s).{{1,{PART_CHARS}}}"), F.lit(0))))
 
 
-def _normal(part: Column) -> Column:
-    """Lower-case words with single spaces; ASCII punctuation separates words."""
-    return F.trim(F.regexp_replace(F.lower(part), r"[\x00-/:-@\[-`{-\x7f]+", " "))
+def _words(part: Column) -> Column:
+    """Lower-case words of a part; ASCII punctuation and white space separate them."""
+    marks = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
+    return F.split(F.btrim(F.lower(part), F.lit(marks)), r"[\x00-/:-@\[-`{-\x7f]+")
 
 
-def _letters(normal: Column) -> Column:
+def _letters(words: Column) -> Column:
     """One letter for each word, so that an edit distance of such strings counts words.
 
     Two different words have the same letter in one of 255 cases.
     """
-    return F.array_join(F.transform(F.split(normal, " "), lambda word: F.char(
+    return F.array_join(F.transform(words, lambda word: F.char(
         F.pmod(F.xxhash64(word), F.lit(255)) + 1)), "")
 
 
-def _all_parts(docs: DataFrame) -> DataFrame:
+def _fingerprints(docs: DataFrame) -> DataFrame:
+    """Place, content hash, letters and 63-bit SimHash of every part of enough words."""
     lines = docs.select("doc_id", F.posexplode(line_parts(F.col("text"))).alias("line_no", "parts"))
-    parts = lines.select("doc_id", "line_no", F.posexplode("parts").alias("part_no", "part"))
-    return parts.select("doc_id", "line_no", "part_no", _normal(F.col("part")).alias("normal"))
-
-
-def _fingerprints(parts: DataFrame) -> DataFrame:
-    """63-bit SimHash of the words of every part that has at least ``LEAST_WORDS``."""
-    key = ["doc_id", "line_no", "part_no", "id"]
-    hashed = (parts.select("doc_id", "line_no", "part_no", F.xxhash64("normal").alias("id"),
-                           F.explode(F.split("normal", " ")).alias("word"))
+    parts = (lines.select("doc_id", "line_no", F.posexplode("parts").alias("part_no", "part"))
+             .select("doc_id", "line_no", "part_no", _words(F.col("part")).alias("words")))
+    key = ["doc_id", "line_no", "part_no", "id", "letters"]
+    # What describes the whole part is computed before the words are exploded.
+    described = parts.select("doc_id", "line_no", "part_no", F.xxhash64("words").alias("id"),
+                             _letters(F.col("words")).alias("letters"), "words")
+    hashed = (described.select(*key, F.explode("words").alias("word"))
               .select(*key, F.xxhash64("word").alias("h")))
     ones = F.lit(sum(1 << (LANE_BITS * lane) for lane in range(LANES)))
     sums = hashed.groupBy(*key).agg(F.count("*").alias("n"), *[
@@ -79,37 +79,27 @@ def duplicate_lines(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY,
     spark = docs.sparkSession
     docs = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .where("doc_id is not null and text is not null"))
-    parts = _all_parts(docs)
-    marks = write_snapshot(spark, _fingerprints(parts), "duplicate_lines", "fingerprints")
+    marks = write_snapshot(spark, _fingerprints(docs), "duplicate_lines", "fingerprints")
     lines = marks.groupBy("id").agg(
-        F.min("fingerprint").alias("fingerprint"),
+        F.min("fingerprint").alias("fingerprint"), F.min("letters").alias("letters"),
         F.min(F.struct("doc_id", "line_no", "part_no")).alias("first"), F.count("*").alias("n"))
     lines = write_snapshot(spark, lines, "duplicate_lines", "lines")
 
-    keyed = lines.select("id", F.explode(block_buckets(F.col("fingerprint"), max_bits))
-                         .alias("bucket"))
-    crowd = crowded(keyed)
-    # The words of a line are fetched only where another line shares one of its buckets.
-    crowd_lines = lines.join(crowd.select("id").distinct(), "id").select("id", "fingerprint")
-    texts = (parts.select(F.xxhash64("normal").alias("id"), _letters(F.col("normal")).alias("letters"))
-             .join(crowd_lines, "id")
-             .groupBy("id").agg(F.min("fingerprint").alias("fingerprint"),
-                                F.min("letters").alias("letters")))
-    texts = write_snapshot(spark, texts, "duplicate_lines", "texts")
+    keyed = lines.select("id", F.col("fingerprint").alias("mark"),
+                         F.explode(block_buckets(F.col("fingerprint"), max_bits)).alias("bucket"))
+    crowd = write_snapshot(spark, crowded(keyed), "duplicate_lines", "buckets")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        bits, text = texts.select("id", "fingerprint"), texts.select("id", "letters")
-        for side in ("a", "b"):
-            pairs = pairs.join(bits.toDF(side, f"bits_{side}"), side)
-        pairs = pairs.where(F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= max_bits)
         for side in ("a", "b"):
-            pairs = pairs.join(text.toDF(side, f"text_{side}"), side)
+            pairs = pairs.join(lines.select(F.col("id").alias(side),
+                                            F.col("letters").alias(f"text_{side}")), side)
         longer = F.greatest(F.length("text_a"), F.length("text_b"))
         most = F.floor(longer * (1 - least_similarity)).cast("int")
         edits = F.call_function("levenshtein", "text_a", "text_b", most)  # -1: too many
         return pairs.where(edits >= 0).select("a", "b")
 
-    groups = bucket_components(crowd, similar)
+    groups = bucket_components(
+        crowd, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_bits, similar)
     lines = lines.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "id", "first", "n", F.coalesce("component", "id").alias("component"))
     kept = lines.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("n"))

@@ -25,8 +25,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = (links.where("a <> b").select(F.greatest("a", "b").alias("a"),
                                           F.least("a", "b").alias("b")).distinct())
     edges = write_snapshot(spark, edges, "components", "links")
-    before = None
-    while True:
+
+    def state() -> tuple:
+        return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+    before = state()
+    while before[0]:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m"))
         large = (both.join(least, "a").where("b > a")
@@ -37,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             spark, small.select("a", F.col("m").alias("b"))
             .union(small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")))
             .distinct(), "components", "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = state()
         if now == before:
             break
         before = now
@@ -61,34 +65,37 @@ def block_buckets(value: Column, max_bits: int) -> Column:
 
 
 def crowded(keyed: DataFrame) -> DataFrame:
-    """Rows (``bucket``, ``id``) of the buckets that hold more than one item."""
+    """Rows (``bucket``, ``id``, ``mark``) of the buckets that hold more than one item."""
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    return write_snapshot(keyed.sparkSession, keyed.join(shared, "bucket", "left_semi"),
-                          "components", "buckets")
+    return keyed.join(shared, "bucket", "left_semi")
 
 
-def bucket_components(crowd: DataFrame, verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def bucket_components(crowd: DataFrame, close: Callable[[Column, Column], Column],
+                      verified: Callable[[DataFrame], DataFrame] = lambda pairs: pairs) -> DataFrame:
     """Components of the items that share a bucket and pass a check.
 
-    ``crowd`` comes from ``crowded``.  ``verified`` takes pairs of ids (``a`` < ``b``,
-    each pair once) and keeps the linked ones.  Every item is first checked against
-    the smallest item of each of its buckets.  After that only pairs of different
-    groups are compared, so a dense group is joined up by a few links per member
-    instead of all its pairs; the groups are those that all pairs would give.
+    ``crowd`` comes from ``crowded`` and is a written table.  ``close`` compares two
+    marks inside the join, so pairs that only share a bucket never leave it.
+    ``verified`` takes the pairs of ids that are left (``a`` < ``b``, each pair once)
+    and keeps the linked ones.  Every item is first checked against the smallest item
+    of each of its buckets.  After that only pairs of different groups are compared, so
+    a dense group is joined up by a few links per member instead of all its pairs; the
+    groups are those that all pairs would give.
     """
-    spark = crowd.sparkSession
-    least = crowd.groupBy("bucket").agg(F.min("id").alias("a"))
-    leads = verified(crowd.select("bucket", F.col("id").alias("b")).join(least, "bucket")
-                     .where("a < b").select("a", "b").distinct())
-    leads = write_snapshot(spark, leads, "components", "leads")
-    groups = connected_components(leads)
+    least = crowd.groupBy("bucket").agg(F.min(F.struct("id", "mark")).alias("least"))
+    leads = (crowd.join(least, "bucket")
+             .where((F.col("least.id") < F.col("id")) & close(F.col("least.mark"), F.col("mark")))
+             .select(F.col("least.id").alias("a"), F.col("id").alias("b")).distinct())
+    groups = connected_components(verified(leads))
     named = (crowd.join(groups.withColumnRenamed("node", "id"), "id", "left")
              .withColumn("component", F.coalesce("component", "id")))
     # One of two items of different groups is outside its bucket's smallest group.
     mixed = (named.groupBy("bucket").agg(F.min("component").alias("low"),
                                          F.max("component").alias("high")).where("low < high"))
     others = (named.join(mixed, "bucket").where("component > low")
-              .select("bucket", F.col("id").alias("x"), F.col("component").alias("cx")))
-    pairs = (others.join(named, "bucket").where("cx > component")
+              .select("bucket", F.col("id").alias("x"), F.col("component").alias("cx"),
+                      F.col("mark").alias("mx")))
+    pairs = (others.join(named, "bucket")
+             .where((F.col("cx") > F.col("component")) & close(F.col("mx"), F.col("mark")))
              .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
-    return connected_components(leads.union(verified(pairs)))
+    return connected_components(groups.toDF("a", "b").union(verified(pairs)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -56,20 +56,22 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id"
     return kept.mapInArrow(each, f"`{id_col}` long, fingerprint long")
 
 
-def _pivot_table(fingerprints: DataFrame) -> DataFrame:
-    """``id`` and its Hamming distances to the reference fingerprints."""
+def _pivot_distances(fingerprint: Column) -> Column:
+    """The fingerprint and its Hamming distances to the reference fingerprints."""
     pivots = np.random.default_rng(7).integers(-2**63, 2**63 - 1, PIVOTS, dtype=np.int64).tolist()
-    return fingerprints.select("id", *[F.bit_count(F.col("id").bitwiseXOR(F.lit(p))).cast("byte")
-                                       .alias(f"p{k}") for k, p in enumerate(pivots)])
+    return F.struct(fingerprint.alias("bits"), *[
+        F.bit_count(fingerprint.bitwiseXOR(F.lit(p))).cast("byte").alias(f"p{k}")
+        for k, p in enumerate(pivots)])
 
 
-def _within(pairs: DataFrame, pivots: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs at most ``max_bits`` apart: the pivot distances discard, the bits decide."""
-    for side in ("a", "b"):
-        pairs = pairs.join(pivots.toDF(side, *[f"{side}{k}" for k in range(PIVOTS)]), side)
-    gaps = [F.abs(F.col(f"a{k}") - F.col(f"b{k}")) for k in range(PIVOTS)]
-    return (pairs.where(F.greatest(*gaps) <= max_bits)
-            .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b"))
+def _within(max_bits: int) -> Callable[[Column, Column], Column]:
+    """Check of two marks: the pivot distances discard, the bits decide."""
+    def close(a: Column, b: Column) -> Column:
+        gaps = [F.abs(a[f"p{k}"] - b[f"p{k}"]) for k in range(PIVOTS)]
+        return ((F.greatest(*gaps) <= max_bits)
+                & (F.bit_count(a["bits"].bitwiseXOR(b["bits"])) <= max_bits))
+
+    return close
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
@@ -90,10 +92,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
                 .groupBy(F.col("fingerprint").alias("id")).agg(F.min(id_col).alias("lead")))
     distinct = write_snapshot(docs.sparkSession, distinct, "near_duplicates", "distinct")
     keyed = distinct.select("id", F.explode(block_buckets(F.col("id"), max_bits)).alias("bucket"))
-    crowd = crowded(keyed)
-    pivots = write_snapshot(docs.sparkSession, _pivot_table(crowd.select("id").distinct()),
-                            "near_duplicates", "pivots")
-    groups = bucket_components(crowd, lambda pairs: _within(pairs, pivots, max_bits))
+    crowd = write_snapshot(docs.sparkSession,
+                           crowded(keyed).withColumn("mark", _pivot_distances(F.col("id"))),
+                           "near_duplicates", "pivots")
+    groups = bucket_components(crowd, _within(max_bits))
     named = (distinct.join(groups.withColumnRenamed("node", "id"), "id", "left")
              .select("id", "lead", F.coalesce("component", "id").alias("component")))
     leads = named.groupBy("component").agg(F.min("lead").alias("component_id"))
