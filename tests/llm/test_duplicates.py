@@ -33,13 +33,29 @@ def test_lines_keep_one_occurrence(documents, prose):
     edited = line.replace("w00030x", "changed")
     docs = documents((1, f"{line}\nown first line here is kept"), (2, f"{edited}\n{other}\n\nend"),
                      (3, f"{other}!"), (4, None), (5, ""), (None, line), (6, "short one\nshort one"))
-    kept = line_dedup.without_duplicate_lines(docs, max_bits=8)
+    kept = line_dedup.without_duplicate_lines(docs)
     assert kept.columns == docs.columns
     texts = {r.doc_id: r.text for r in kept.collect()}
     assert texts == {1: f"{line}\nown first line here is kept", 2: f"{other}\n\nend", 3: "",
                      4: None, 5: "", None: line, 6: "short one\nshort one"}
 
 
+def test_lines_within_the_edit_limit_are_all_found(documents, prose):
+    rows, expected = [], set()
+    for k, n in enumerate([5, 6, 9, 10, 15, 19, 20, 24, 40, 75] * 3):
+        words = prose(1000 * k, n).split()
+        edits = [1, max(1, n // 10), n // 5][k // 10]
+        changed = list(words)
+        for e in range(edits):
+            changed[e * n // edits + n // edits // 2] = f"new{k}x{e}"
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(changed))]
+        expected.add((2 * k + 1, 2 * k))
+    rows.append((900, " ".join([*prose(8000, 16).split(), *(f"far{e}" for e in range(5))])))
+    rows.append((901, prose(8000, 21)))
+    found = line_dedup.duplicate_lines(documents(*rows)).collect()
+    assert {(r.doc_id, r.kept_doc_id) for r in found} == expected
+
+
 def test_long_lines_lose_only_repeated_parts(documents, prose):
     long = prose(0, 400)
     texts = {r.doc_id: r.text for r in line_dedup.without_duplicate_lines(

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.linking import block_buckets, bucket_components, crowded
+from vigil.llm.linking import bucket_components, crowded
 from vigil.operators.tables import write_snapshot
 
 LEAST_WORDS = 5
 LEAST_SIMILARITY = 0.8
-MAX_BITS = 3
 # Longer lines are compared in parts of this many characters, which bounds each comparison.
 PART_CHARS = 800
-# Words are counted per fingerprint bit in seven lanes of nine bits, so a part may have 511.
-LANES, LANE_BITS = 7, 9
 
 
 def line_parts(text: Column) -> Column:
@@ -32,74 +27,98 @@ def _words(part: Column) -> Column:
     return F.split(F.btrim(F.lower(part), F.lit(marks)), r"[\x00-/:-@\[-`{-\x7f]+")
 
 
-def _letters(words: Column) -> Column:
-    """One letter for each word, so that an edit distance of such strings counts words.
+def _most_edits(n_words: Column, least_similarity: float) -> Column:
+    """Words that may differ in lines of which the longer one has ``n_words``."""
+    return F.floor(n_words * (1 - least_similarity) + 1e-9).cast("int")
+
+
+def _word_pairs(words: Column, least_similarity: float) -> Column:
+    """Keys of which two lines of enough similarity share at least one.
+
+    An edit breaks at most two pairs of neighbouring words.  So if all lines sort their
+    pairs alike, and each takes two more than its edits can break, one is in common
+    (a longer partner may break one more).  Pairs of long words come first: they are
+    rare, so few other lines share them.
+    """
+    n = F.size(words)
+    pairs = F.zip_with(F.slice(words, 1, n - 1), F.slice(words, 2, n - 1), lambda a, b: F.shiftleft(
+        (63 - F.least(F.octet_length(a) + F.octet_length(b), F.lit(63))).cast("long"), 57)
+        .bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 7)))
+    return F.array_distinct(F.slice(F.array_sort(pairs), 1, 2 * _most_edits(n, least_similarity) + 2))
+
+
+def _mark(letters: Column) -> Column:
+    """Number of words, and for each letter (1 to 255) whether it occurs an odd number of times.
 
-    Two different words have the same letter in one of 255 cases.
+    An edit changes at most two of these bits.
     """
-    return F.array_join(F.transform(words, lambda word: F.char(
-        F.pmod(F.xxhash64(word), F.lit(255)) + 1)), "")
+    def odd(k: int) -> Column:
+        mine = F.filter(letters, lambda x: F.shiftright(x, 6) == k)
+        return F.aggregate(mine, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(F.lit(63)))))
 
+    return F.struct(F.size(letters).alias("n"), *[odd(k).alias(f"odd{k}") for k in range(4)])
 
-def _fingerprints(docs: DataFrame) -> DataFrame:
-    """Place, content hash, letters and 63-bit SimHash of every part of enough words."""
+
+def _described(docs: DataFrame, least_similarity: float) -> DataFrame:
+    """Place, content hash, letters, mark and word pairs of every part of enough words.
+
+    There is one letter for each word, so that an edit distance of such strings counts
+    words.  Two different words have the same letter in one of 255 cases.
+    """
     lines = docs.select("doc_id", F.posexplode(line_parts(F.col("text"))).alias("line_no", "parts"))
+    place = ["doc_id", "line_no", "part_no"]
     parts = (lines.select("doc_id", "line_no", F.posexplode("parts").alias("part_no", "part"))
-             .select("doc_id", "line_no", "part_no", _words(F.col("part")).alias("words")))
-    key = ["doc_id", "line_no", "part_no", "id", "letters"]
-    # What describes the whole part is computed before the words are exploded.
-    described = parts.select("doc_id", "line_no", "part_no", F.xxhash64("words").alias("id"),
-                             _letters(F.col("words")).alias("letters"), "words")
-    hashed = (described.select(*key, F.explode("words").alias("word"))
-              .select(*key, F.xxhash64("word").alias("h")))
-    ones = F.lit(sum(1 << (LANE_BITS * lane) for lane in range(LANES)))
-    sums = hashed.groupBy(*key).agg(F.count("*").alias("n"), *[
-        F.sum(F.shiftrightunsigned("h", k).bitwiseAND(ones)).alias(f"s{k}")
-        for k in range(LANE_BITS)])
-    full = (1 << LANE_BITS) - 1
-    bits = [F.when(F.shiftright(f"s{k}", LANE_BITS * lane).bitwiseAND(F.lit(full)) * 2 > F.col("n"),
-                   F.lit(1 << (LANE_BITS * lane + k))).otherwise(F.lit(0))
-            for k in range(LANE_BITS) for lane in range(LANES)]
-    return (sums.where(F.col("n") >= LEAST_WORDS)
-            .select(*key, reduce(Column.bitwiseOR, bits).alias("fingerprint")))
-
-
-def duplicate_lines(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY,
-                    max_bits: int = MAX_BITS) -> DataFrame:
+             .select(*place, _words(F.col("part")).alias("words"))
+             .where(F.size("words") >= LEAST_WORDS))
+    letters = F.transform("words", lambda word: (F.pmod(F.xxhash64(word), F.lit(255)) + 1).cast("int"))
+    return (parts.select(*place, F.xxhash64("words").alias("id"), letters.alias("letters"),
+                         _word_pairs(F.col("words"), least_similarity).alias("buckets"))
+            .select(*place, "id", "buckets", _mark(F.col("letters")).alias("mark"),
+                    F.array_join(F.transform("letters", F.char), "").alias("letters")))
+
+
+def duplicate_lines(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """Every repeated line, or part of a long line, except the first of its group.
 
     Returns ``doc_id``, ``line_no``, ``part_no`` (from 0) and ``kept_doc_id``, the
     document that keeps the group's first occurrence by id and place.  Lines are
     compared without case and punctuation; equal ones are one item.  Two different
-    lines are linked when their SimHash fingerprints differ in at most ``max_bits``
-    bits and their edit distance, in words, is at most ``1 - least_similarity`` of the
-    longer one; links chain.  Lines under five words stay.  Rows without an id or text
-    have no lines here.
+    lines are linked when their edit distance, in words, is at most
+    ``1 - least_similarity`` of the longer one; links chain.  All such lines are found
+    for a ``least_similarity`` from 0.7.  Lines under five words stay.  Rows without an
+    id or text have no lines here.
     """
+    if least_similarity < 0.7:
+        raise ValueError("least_similarity must be at least 0.7")
     spark = docs.sparkSession
     docs = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .where("doc_id is not null and text is not null"))
-    marks = write_snapshot(spark, _fingerprints(docs), "duplicate_lines", "fingerprints")
+    marks = write_snapshot(spark, _described(docs, least_similarity), "duplicate_lines", "marks")
     lines = marks.groupBy("id").agg(
-        F.min("fingerprint").alias("fingerprint"), F.min("letters").alias("letters"),
+        *[F.any_value(c).alias(c) for c in ("letters", "mark", "buckets")],
         F.min(F.struct("doc_id", "line_no", "part_no")).alias("first"), F.count("*").alias("n"))
     lines = write_snapshot(spark, lines, "duplicate_lines", "lines")
 
-    keyed = lines.select("id", F.col("fingerprint").alias("mark"),
-                         F.explode(block_buckets(F.col("fingerprint"), max_bits)).alias("bucket"))
-    crowd = write_snapshot(spark, crowded(keyed), "duplicate_lines", "buckets")
+    shared = crowded(lines.select("id", F.explode("buckets").alias("bucket")))
+    crowd = write_snapshot(spark, shared.join(lines.select("id", "mark"), "id"),
+                           "duplicate_lines", "buckets")
+
+    def close(a: Column, b: Column) -> Column:
+        most = _most_edits(F.greatest(a["n"], b["n"]), least_similarity)
+        odd = sum(F.bit_count(a[f"odd{k}"].bitwiseXOR(b[f"odd{k}"])) for k in range(4))
+        return (F.abs(a["n"] - b["n"]) <= most) & (odd <= 2 * most)
 
     def similar(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
             pairs = pairs.join(lines.select(F.col("id").alias(side),
                                             F.col("letters").alias(f"text_{side}")), side)
         longer = F.greatest(F.length("text_a"), F.length("text_b"))
-        most = F.floor(longer * (1 - least_similarity)).cast("int")
-        edits = F.call_function("levenshtein", "text_a", "text_b", most)  # -1: too many
+        edits = F.call_function("levenshtein", "text_a", "text_b",
+                                _most_edits(longer, least_similarity))  # -1: too many
         return pairs.where(edits >= 0).select("a", "b")
 
-    groups = bucket_components(
-        crowd, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_bits, similar)
+    groups = bucket_components(crowd, close, similar)
     lines = lines.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "id", "first", "n", F.coalesce("component", "id").alias("component"))
     kept = lines.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("n"))
