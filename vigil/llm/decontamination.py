@@ -1,4 +1,4 @@
-"""Benchmark items that leaked into documents, found by rare n-grams and local alignment."""
+"""Benchmark items that leaked into documents, found by shared n-grams and local alignment."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm import words
@@ -15,8 +15,6 @@ from vigil.operators.tables import write_snapshot
 
 GRAM_WORDS = 5
 LEAST_SCORE = 0.6
-# Every stretch of this many consecutive n-grams of an item has a seed.
-SEED_STRETCH = 4
 # The filter of benchmark n-grams is a bitmap of fixed size: 2^26 bits, 8 MB.
 FILTER_BITS = 26
 
@@ -138,11 +136,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, gram_words: int = GRAM_W
 
     Returns ``doc_id``, ``item_id``, ``score`` (aligned words less edits, over the
     item's words), ``start_word`` and ``end_word`` of the match.  Words ignore case
-    and ASCII punctuation.  A document is a candidate where it shares a seed: in
-    every stretch of an item's n-grams the ones that the corpus has least often.
-    Seeds are rare by comparison, not by a fixed count, so an item that leaked into
-    many documents keeps some.  Copies of a passage are aligned once.  Rows without
-    an id or text, and items shorter than an n-gram, are never matched.
+    and ASCII punctuation.  A document is aligned with every item of which it shares
+    an n-gram, however common that is: an edited copy may keep only n-grams that
+    verbatim copies have too.  Copies of a passage are aligned once.  Rows without an
+    id or text, and items shorter than an n-gram, are never matched.
     """
     spark = docs.sparkSession
     docs = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -157,14 +154,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, gram_words: int = GRAM_W
     passages = write_snapshot(
         spark, passages.withColumn("passage_key", F.sha2("passage", 256)), "leaked_items", "passages")
 
-    hits = passages.select("passage_key", F.explode("grams").alias("gram"))
-    counts = hits.groupBy("gram").agg(F.count("*").alias("n"))
-    order = Window.partitionBy("item_id").orderBy("place")
-    seeds = (grams.join(counts, "gram")
-             .withColumn("least", F.min("n").over(order.rowsBetween(0, SEED_STRETCH - 1)))
-             .withColumn("least", F.max("least").over(order.rowsBetween(1 - SEED_STRETCH, 0)))
-             .where("n <= least").select("gram", "item_id").distinct())
-    pairs = hits.distinct().join(seeds, "gram").select("passage_key", "item_id").distinct()
+    hits = passages.select("passage_key", F.explode("grams").alias("gram")).distinct()
+    seeds = grams.select("gram", "item_id").distinct()
+    pairs = hits.join(seeds, "gram").select("passage_key", "item_id").distinct()
     texts = passages.groupBy("passage_key").agg(F.min("passage").alias("passage"))
     scored = _aligned(pairs.join(texts, "passage_key")
                       .join(items.withColumnRenamed("text", "item"), "item_id"))
