@@ -18,12 +18,14 @@ LEAST_WORDS = 20
 MOST_REPEATED = 0.3
 # A share is an outlier this many spreads above the third quartile of its group.
 SPREADS = 6.0
-LEAST_SPREAD = 0.05
+# Most sources have quartiles of 0.  Their limits are 5 % of symbols, more than one
+# repeated line in ten, and 12 % of repeated words.
+LEAST_SPREAD = {"symbol_share": 0.008, "dup_line_share": 0.02, "repeat_share": 0.02}
 # A source with fewer documents is judged by its whole language.
 LEAST_GROUP = 100
 # One repeated line says little in a short text: shares of lines are of ten at least.
 LEAST_LINES = 10
-SHARES = ("symbol_share", "dup_line_share", "repeat_share")
+SHARES = tuple(LEAST_SPREAD)
 
 
 def _repeated_words(found: words.Words, length: int) -> np.ndarray:
@@ -83,7 +85,7 @@ def _limits(sketches: DataFrame, keys: list[str], name: str) -> DataFrame:
     merged = sketches.groupBy(*keys).agg(
         F.sum("n").alias("n"), *[F.kll_merge_agg_double(s).alias(s) for s in SHARES])
     at = {q: {s: F.kll_sketch_get_quantile_double(s, F.lit(q)) for s in SHARES} for q in (0.25, 0.75)}
-    limits = [(at[0.75][s] + SPREADS * F.greatest(at[0.75][s] - at[0.25][s], F.lit(LEAST_SPREAD)))
+    limits = [(at[0.75][s] + SPREADS * F.greatest(at[0.75][s] - at[0.25][s], F.lit(LEAST_SPREAD[s])))
               .alias(s) for s in SHARES]
     return merged.select(*keys, F.struct("n", *limits).alias(name))
 
