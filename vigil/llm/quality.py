@@ -21,8 +21,8 @@ SPREADS = 6.0
 # Most sources have quartiles of 0.  Their limits are 5 % of symbols, more than one
 # repeated line in ten, and 12 % of repeated words.
 LEAST_SPREAD = {"symbol_share": 0.008, "dup_line_share": 0.02, "repeat_share": 0.02}
-# A source with fewer documents is judged by its whole language.
-LEAST_GROUP = 100
+# With fewer documents, the limits of a source lean towards those of its language.
+FULL_GROUP = 100
 # One repeated line says little in a short text: shares of lines are of ten at least.
 LEAST_LINES = 10
 SHARES = tuple(LEAST_SPREAD)
@@ -97,8 +97,8 @@ def judge(docs: DataFrame) -> DataFrame:
     ``kept`` is false for them and for outliers of their group: texts whose share of
     symbols, repeated lines or repeated words lies far above the quartiles of the
     same language and source.  The quartiles come from one mergeable sketch per
-    source, merged again per language for sources with few documents.  A missing
-    language or source is a group of its own.
+    source, merged again per language.  The fewer documents a source has, the more the
+    limits of its language count.  A missing language or source is a group of its own.
     """
     def share(part: str, whole: str, least: int = 1) -> Column:
         return F.col(part) / F.greatest(F.col(whole), F.lit(least))
@@ -114,8 +114,9 @@ def judge(docs: DataFrame) -> DataFrame:
     sketches = write_snapshot(docs.sparkSession, sketches, "quality", "sketches")
     joined = (rows.join(_limits(sketches, ["lang", "source"], "own"), ["lang", "source"])
               .join(_limits(sketches, ["lang"], "wide"), "lang"))
-    limit = F.when(F.col("own.n") >= LEAST_GROUP, F.col("own")).otherwise(F.col("wide"))
-    outlier = F.greatest(*[(F.col(s) > limit[s]).cast("int") for s in SHARES]) == 1
+    weight = F.least(F.col("own.n") / FULL_GROUP, F.lit(1.0))
+    outlier = F.greatest(*[(F.col(s) > weight * F.col(f"own.{s}") + (1 - weight) * F.col(f"wide.{s}"))
+                           .cast("int") for s in SHARES]) == 1
     failed = ((F.col("n_words") < LEAST_WORDS)
               | (100 * F.col("n_repeat_words") > round(100 * MOST_REPEATED) * F.col("n_words")))
     return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
