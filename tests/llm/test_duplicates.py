@@ -63,6 +63,12 @@ def test_long_lines_lose_only_repeated_parts(documents, prose):
     assert texts == {1: long, 2: "", 3: prose(5000, 400)}
 
 
+def test_long_lines_realign_after_an_edit(documents, prose):
+    long = prose(0, 1003)
+    found = line_dedup.without_duplicate_lines(documents((1, long), (2, f"Inserted {long}"))).collect()
+    assert {r.doc_id: r.text for r in found} == {1: long, 2: ""}
+
+
 def test_passages_equal_brute_force(documents, prose):
     shared, edge = prose(0, 70), prose(300, 50)
     rows = [(4, f"{prose(900, 9)} {shared}\n{prose(700, 12)}"), (2, f"a b {shared} c"),

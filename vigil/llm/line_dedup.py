@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,21 +12,57 @@ from vigil.operators.tables import write_snapshot
 
 LEAST_WORDS = 5
 LEAST_SIMILARITY = 0.8
-# Longer lines are compared in parts of this many characters, which bounds each comparison.
+# Longer lines are compared in parts, which bounds each comparison.
 PART_CHARS = 800
+# A part ends between two words in one of so many cases, and after this many at the latest.
+PART_WORDS, MOST_PART_WORDS = 64, 512
+# ASCII punctuation and white space separate words.
+MARKS = r"\x00-/:-@\[-`{-\x7f"
+WORD = f"[^{MARKS}]+"
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, also where lambdas refer to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _cut(line: Column) -> Column:
+    """Parts of a long line, cut where two neighbouring words have a certain hash.
+
+    So the cuts are at the same words again behind an edit.  No part is under five words
+    unless the line is.
+    """
+    least = F.lit(LEAST_WORDS)
+
+    def after(starts: Column, k: Column, end: Column) -> Column:
+        return F.coalesce(F.get(starts, k + 1), end)
+
+    def parts(x: Column) -> Column:
+        n = F.size(x["pieces"])
+        cuts = F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i >= least) & (F.pmod(F.xxhash64(
+            F.get(x["words"], i - 1), F.get(x["words"], i)), F.lit(PART_WORDS)) == 0))
+        # A part that would be short belongs to the one before it.
+        starts = _with(cuts, lambda c: F.concat(F.array(F.lit(0)), F.filter(
+            c, lambda i, k: after(c, k, n) - i >= least)))
+        starts = _with(starts, lambda c: F.flatten(F.transform(c, lambda i, k: F.sequence(
+            i, F.greatest(i, after(c, k, n) - least), F.lit(MOST_PART_WORDS)))))
+        return _with(starts, lambda c: F.transform(c, lambda i, k: F.array_join(
+            F.slice(x["pieces"], i + 1, after(c, k, n) - i), "")))
+
+    pieces = F.regexp_extract_all(line, F.lit(f"[{MARKS}]*{WORD}[{MARKS}]*|[{MARKS}]+"), F.lit(0))
+    return _with(F.struct(pieces.alias("pieces"), _words(line).alias("words")), parts)
 
 
 def line_parts(text: Column) -> Column:
-    """Lines of a text as an array of arrays of parts; an empty line has no part."""
+    """Lines of a text as an array of arrays of parts."""
     return F.transform(F.split(text, "\n"), lambda line: F.when(
-        F.length(line) <= PART_CHARS, F.array(line)).otherwise(
-            F.regexp_extract_all(line, F.lit(f"(?s).{{1,{PART_CHARS}}}"), F.lit(0))))
+        F.length(line) <= PART_CHARS, F.array(line)).otherwise(_cut(line)))
 
 
 def _words(part: Column) -> Column:
     """Lower-case words of a part; ASCII punctuation and white space separate them."""
     marks = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
-    return F.split(F.btrim(F.lower(part), F.lit(marks)), r"[\x00-/:-@\[-`{-\x7f]+")
+    return F.split(F.btrim(F.lower(part), F.lit(marks)), f"[{MARKS}]+")
 
 
 def _most_edits(n_words: Column, least_similarity: float) -> Column:
