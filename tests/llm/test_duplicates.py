@@ -37,7 +37,7 @@ def test_lines_keep_one_occurrence(documents, prose):
     assert kept.columns == docs.columns
     texts = {r.doc_id: r.text for r in kept.collect()}
     assert texts == {1: f"{line}\nown first line here is kept", 2: f"{other}\n\nend", 3: "",
-                     4: None, 5: "", None: line, 6: "short one\nshort one"}
+                     4: None, 5: "", None: line, 6: "short one"}
 
 
 def test_lines_within_the_edit_limit_are_all_found(documents, prose):
@@ -56,6 +56,15 @@ def test_lines_within_the_edit_limit_are_all_found(documents, prose):
     assert {(r.doc_id, r.kept_doc_id) for r in found} == expected
 
 
+def test_short_lines_and_scripts_without_spaces(documents):
+    line = "今天天气很好我们一起去公园散步吧"
+    docs = documents((1, f"Read more\n---\n\nC++\n{line}"), (2, "Read more\n---\n\nC#\nread more"),
+                     (3, line.replace("公", "花")), (4, "明年他们打算搬到北方的小城市生活"))
+    texts = {r.doc_id: r.text for r in line_dedup.without_duplicate_lines(docs).collect()}
+    assert texts == {1: f"Read more\n---\n\nC++\n{line}", 2: "\nC#\nread more", 3: "",
+                     4: "明年他们打算搬到北方的小城市生活"}
+
+
 def test_long_lines_lose_only_repeated_parts(documents, prose):
     long = prose(0, 400)
     texts = {r.doc_id: r.text for r in line_dedup.without_duplicate_lines(

@@ -18,7 +18,10 @@ PART_CHARS = 800
 PART_WORDS, MOST_PART_WORDS = 64, 512
 # ASCII punctuation and white space separate words.
 MARKS = r"\x00-/:-@\[-`{-\x7f"
-WORD = f"[^{MARKS}]+"
+# Scripts without spaces between words: each character counts as a word.
+SPACELESS = "".join(rf"\p{{Is{name}}}" for name in (
+    "Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+WORD = f"(?:[{SPACELESS}]|[^{MARKS}{SPACELESS}]+)"
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -60,9 +63,11 @@ def line_parts(text: Column) -> Column:
 
 
 def _words(part: Column) -> Column:
-    """Lower-case words of a part; ASCII punctuation and white space separate them."""
+    """Lower-case words of a part; one without words has an empty one."""
     marks = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
-    return F.split(F.btrim(F.lower(part), F.lit(marks)), f"[{MARKS}]+")
+    return F.when(part.rlike(f"[{SPACELESS}]"), F.regexp_extract_all(
+        F.lower(part), F.lit(WORD), F.lit(0))).otherwise(
+            F.split(F.btrim(F.lower(part), F.lit(marks)), f"[{MARKS}]+"))
 
 
 def _most_edits(n_words: Column, least_similarity: float) -> Column:
@@ -99,7 +104,7 @@ def _mark(letters: Column) -> Column:
 
 
 def _described(docs: DataFrame, least_similarity: float) -> DataFrame:
-    """Place, content hash, letters, mark and word pairs of every part of enough words.
+    """Place, content hash, letters, mark and word pairs of every part that isn't blank.
 
     There is one letter for each word, so that an edit distance of such strings counts
     words.  Two different words have the same letter in one of 255 cases.
@@ -107,11 +112,13 @@ def _described(docs: DataFrame, least_similarity: float) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(line_parts(F.col("text"))).alias("line_no", "parts"))
     place = ["doc_id", "line_no", "part_no"]
     parts = (lines.select("doc_id", "line_no", F.posexplode("parts").alias("part_no", "part"))
-             .select(*place, _words(F.col("part")).alias("words"))
-             .where(F.size("words") >= LEAST_WORDS))
+             .select(*place, F.btrim("part", F.lit(" \t\r\v\f")).alias("part"))
+             .where("part <> ''").select(*place, "part", _words(F.col("part")).alias("words")))
+    enough = F.size("words") >= LEAST_WORDS
     letters = F.transform("words", lambda word: (F.pmod(F.xxhash64(word), F.lit(255)) + 1).cast("int"))
-    return (parts.select(*place, F.xxhash64("words").alias("id"), letters.alias("letters"),
-                         _word_pairs(F.col("words"), least_similarity).alias("buckets"))
+    return (parts.select(*place, letters.alias("letters"),
+                         F.when(enough, F.xxhash64("words")).otherwise(F.xxhash64("part")).alias("id"),
+                         F.when(enough, _word_pairs(F.col("words"), least_similarity)).alias("buckets"))
             .select(*place, "id", "buckets", _mark(F.col("letters")).alias("mark"),
                     F.array_join(F.transform("letters", F.char), "").alias("letters")))
 
@@ -124,8 +131,9 @@ def duplicate_lines(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY)
     compared without case and punctuation; equal ones are one item.  Two different
     lines are linked when their edit distance, in words, is at most
     ``1 - least_similarity`` of the longer one; links chain.  All such lines are found
-    for a ``least_similarity`` from 0.7.  Lines under five words stay.  Rows without an
-    id or text have no lines here.
+    for a ``least_similarity`` from 0.7.  Lines under five words repeat only a line with
+    the same characters, and blank lines stay.  In scripts without spaces each character
+    counts as a word.  Rows without an id or text have no lines here.
     """
     if least_similarity < 0.7:
         raise ValueError("least_similarity must be at least 0.7")
