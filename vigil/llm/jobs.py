@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import (decontamination, language, line_dedup, personal_data, quality, secret_scan,
-                       simhash, substring_dedup, toxicity, trie_bpe)
+from vigil.llm import (centroids, collocations, decontamination, exact_dedup, language, line_dedup,
+                       personal_data, quality, secret_scan, simhash, substring_dedup, toxicity,
+                       trie_bpe)
 from vigil.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -98,3 +99,25 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every web page, learnt from the documents that name theirs."""
     model = language.train(read_table(spark, data_dir, "documents"))
     return language.identify(read_table(spark, data_dir, "pages"), model)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding vector, with the inertia of its cluster and of all."""
+    return centroids.clusters(read_table(spark, data_dir, "embeddings"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of each language that occur far more often than their parts suggest."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of equal texts of every document; the one with the largest id stays.
+
+    The upper half of the ids is indexed first, as no document of the lower half can take
+    the place of one there.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    ends = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    upper = F.coalesce(F.col("doc_id") >= sum(e or 0 for e in ends) // 2, F.lit(False))
+    return exact_dedup.exact_duplicates(docs.where(upper), docs.where(~upper))
