@@ -22,9 +22,9 @@ UNKNOWN_LANG = "und"
 BREAKS = b".,;:!?\n\v\f\r"
 # The filter of frequent word pairs is a bitmap of fixed size: 2^27 bits, 16 MB.
 FILTER_BITS = 27
-# Suffixes that one task sorts in memory, and the words that one task counts at once.
-TASK_SUFFIXES = 1 << 21
-TASK_WORDS = 1 << 22
+# Suffixes that one task sorts in memory, and rows that it sums up before it hands them on.
+TASK_SUFFIXES = 1 << 19
+TASK_ROWS = 1 << 18
 
 _PARTS = 64
 
@@ -76,6 +76,39 @@ class _Text:
             None, pa.py_buffer(edges), pa.py_buffer(self.found.data)])
 
 
+class _Tally:
+    """Sums the counts ``n`` of equal rows within a task, as far as they fit in memory."""
+
+    def __init__(self, schema: pa.Schema):
+        self.schema = schema
+        self.parts: list[pa.Table] = []
+        self.size = 0
+
+    def add(self, **columns: pa.Array) -> Iterator[pa.RecordBatch]:
+        table = pa.table(columns)
+        self.parts.append(self._summed(table))
+        self.size += len(self.parts[-1])
+        if self.size >= TASK_ROWS:
+            yield from self.rest()
+
+    def rest(self) -> Iterator[pa.RecordBatch]:
+        if self.parts:
+            table = self._summed(pa.concat_tables(self.parts))
+            self.parts, self.size = [], 0
+            columns = [table[f.name].cast(f.type) if f.name in table.column_names
+                       else pa.nulls(len(table), f.type) for f in self.schema]
+            yield from pa.table(columns, schema=self.schema).combine_chunks().to_batches(1 << 14)
+
+    @staticmethod
+    def _summed(table: pa.Table) -> pa.Table:
+        keys = [c for c in table.column_names if c != "n"]
+        return table.group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys, "n"])
+
+
+def _ones(n: int) -> pa.Array:
+    return pa.array(np.ones(n, dtype=np.int64))
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select("text", F.coalesce("lang", F.lit(UNKNOWN_LANG)).alias("lang"))
 
@@ -89,33 +122,19 @@ def _counts(docs: DataFrame) -> DataFrame:
     schema = pa.schema([("lang", pa.string()), ("word", pa.string()), ("pair", pa.int64()),
                         ("n", pa.int64())])
 
-    def counted(pairs: list[np.ndarray]) -> pa.RecordBatch:
-        values, n = np.unique(np.concatenate(pairs), return_counts=True)
-        none = pa.nulls(len(values), pa.string())
-        return pa.record_batch([none, none, pa.array(values.view(np.int64)), pa.array(n)], schema=schema)
-
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch, data, offsets in words.pieces(batches, "text", most=8 * words.PIECE_BYTES):
+        single, paired = _Tally(schema), _Tally(schema)
+        for batch, data, offsets in words.pieces(batches, "text"):
             text = _Text(batch, data, offsets)
-            if not len(text.starts):
-                continue
-            table = pa.table({"lang": text.langs.take(pa.array(text.lang)),
-                              "word": text.strings().take(pa.array(np.arange(len(text.starts)) * 2))})
-            grouped = table.group_by(["lang", "word"]).aggregate([([], "count_all")])
-            total = table.group_by("lang").aggregate([([], "count_all")])
-            for lang, word, n in ((grouped["lang"], grouped["word"], grouped["count_all"]),
-                                  (total["lang"], pa.repeat("", len(total)), total["count_all"])):
-                rows = pa.table([lang.cast(pa.string()), word.cast(pa.string()),
-                                 pa.nulls(len(n), pa.int64()), n], schema=schema)
-                yield from rows.combine_chunks().to_batches(1 << 16)
-            waiting.append(text.pairs()[text.together()])
-            size += len(waiting[-1])
-            if size >= TASK_WORDS:
-                yield counted(waiting)
-                waiting, size = [], 0
-        if size:
-            yield counted(waiting)
+            n = len(text.starts)
+            yield from single.add(lang=text.langs.take(pa.array(text.lang)),
+                                  word=text.strings().take(pa.array(np.arange(n) * 2)), n=_ones(n))
+            yield from single.add(lang=text.langs, n=pa.array(np.bincount(text.lang, minlength=len(text.langs))),
+                                  word=pa.repeat(pa.scalar("", pa.large_string()), len(text.langs)))
+            pairs = text.pairs()[text.together()].view(np.int64)
+            yield from paired.add(pair=pa.array(pairs), n=_ones(len(pairs)))
+        yield from single.rest()
+        yield from paired.rest()
 
     found = _texts(docs).mapInArrow(each, "lang string, word string, pair long, n long")
     return found.groupBy("lang", "word", "pair").agg(F.sum("n").alias("n"))
@@ -139,14 +158,16 @@ def _filter_of(pairs: DataFrame) -> np.ndarray:
 def _suffixes(docs: DataFrame, bitmap: np.ndarray, most_words: int) -> DataFrame:
     """What follows each place in the texts, up to ``most_words`` words or a rare pair.
 
-    Columns ``lang``, ``suffix`` (each word ends in a space) and ``n``, summed over about a
-    million characters.  No frequent phrase holds a rare pair, so none is cut.
+    Columns ``lang``, ``suffix`` (each word ends in a space) and ``n``.  No frequent phrase
+    holds a rare pair, so none is cut.
     """
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
     six, low, one = np.uint64(6), np.uint64(63), np.uint64(1)
+    schema = pa.schema([("lang", pa.string()), ("suffix", pa.string()), ("n", pa.int64())])
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in words.pieces(batches, "text", most=8 * words.PIECE_BYTES):
+        tally = _Tally(schema)
+        for batch, data, offsets in words.pieces(batches, "text"):
             text = _Text(batch, data, offsets)
             goes_on, pairs = text.together(), text.pairs()
             for bits in _bits(pairs):
@@ -164,11 +185,9 @@ def _suffixes(docs: DataFrame, bitmap: np.ndarray, most_words: int) -> DataFrame
                                            mask=length <= k)) for k in range(most_words)]
             suffix = pc.binary_join_element_wise(*parts, pa.scalar("", pa.large_string()),
                                                  pa.scalar(" ", pa.large_string()), null_handling="skip")
-            table = pa.table({"lang": text.langs.take(pa.array(text.lang[places])), "suffix": suffix})
-            table = table.group_by(["lang", "suffix"]).aggregate([([], "count_all")])
-            rows = pa.table({"lang": table["lang"].cast(pa.string()), "suffix": table["suffix"].cast(pa.string()),
-                             "n": table["count_all"]})
-            yield from rows.combine_chunks().to_batches(1 << 16)
+            yield from tally.add(lang=text.langs.take(pa.array(text.lang[places])), suffix=suffix,
+                                 n=_ones(len(suffix)))
+        yield from tally.rest()
 
     return _texts(docs).mapInArrow(each, "lang string, suffix string, n long")
 
