@@ -20,9 +20,9 @@ TOP = 2000
 UNKNOWN_LANG = "und"
 # A phrase never reaches over one of these characters.
 BREAKS = b".,;:!?\n\v\f\r"
-# The filter of frequent word pairs is a bitmap of fixed size: 2^27 bits, 16 MB.
+# The filter of frequent words is a bitmap of fixed size: 2^27 bits, 16 MB.
 FILTER_BITS = 27
-# Suffixes that one task sorts in memory, and rows that it sums up before it hands them on.
+# Suffixes that one task sorts in memory, and rows that it gathers before it sums them up.
 TASK_SUFFIXES = 1 << 19
 TASK_ROWS = 1 << 18
 
@@ -62,11 +62,10 @@ class _Text:
         same[last[last >= 0]] = False
         return same
 
-    def pairs(self) -> np.ndarray:
-        """Hash of each word with the next one and the language (of no meaning for the last)."""
+    def keys(self) -> np.ndarray:
+        """Hash of each word with the language."""
         seeds = np.array([xxhash.xxh64_intdigest(x) for x in self.langs.to_pylist()], dtype=np.uint64)
-        h = self.hashes * np.uint64(0x9E3779B97F4A7C15) + np.roll(self.hashes, -1)
-        h = (h ^ (h >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) + seeds[self.lang]
+        h = (self.hashes + seeds[self.lang]) * np.uint64(0xD6E8FEB86659FD93)
         return h ^ (h >> np.uint64(32))
 
     def strings(self) -> pa.Array:
@@ -84,25 +83,24 @@ class _Tally:
         self.parts: list[pa.Table] = []
         self.size = 0
 
-    def add(self, **columns: pa.Array) -> Iterator[pa.RecordBatch]:
-        table = pa.table(columns)
-        self.parts.append(self._summed(table))
+    def add(self, *columns: pa.Array) -> Iterator[pa.RecordBatch]:
+        self.parts.append(pa.table([c.cast(f.type) for c, f in zip(columns, self.schema)], schema=self.schema))
         self.size += len(self.parts[-1])
         if self.size >= TASK_ROWS:
-            yield from self.rest()
+            self._sum()
+            if self.size >= TASK_ROWS // 2:
+                yield from self.rest()
 
     def rest(self) -> Iterator[pa.RecordBatch]:
         if self.parts:
-            table = self._summed(pa.concat_tables(self.parts))
+            self._sum()
+            yield from self.parts[0].combine_chunks().to_batches(1 << 14)
             self.parts, self.size = [], 0
-            columns = [table[f.name].cast(f.type) if f.name in table.column_names
-                       else pa.nulls(len(table), f.type) for f in self.schema]
-            yield from pa.table(columns, schema=self.schema).combine_chunks().to_batches(1 << 14)
 
-    @staticmethod
-    def _summed(table: pa.Table) -> pa.Table:
-        keys = [c for c in table.column_names if c != "n"]
-        return table.group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys, "n"])
+    def _sum(self) -> None:
+        keys = [c for c in self.schema.names if c != "n"]
+        table = pa.concat_tables(self.parts).group_by(keys, use_threads=False).aggregate([("n", "sum")])
+        self.parts, self.size = [table.select([*keys, "n_sum"]).rename_columns(self.schema.names)], len(table)
 
 
 def _ones(n: int) -> pa.Array:
@@ -113,41 +111,33 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select("text", F.coalesce("lang", F.lit(UNKNOWN_LANG)).alias("lang"))
 
 
-def _counts(docs: DataFrame) -> DataFrame:
-    """Occurrences of every word, of every pair (by its hash) and of all words together.
-
-    Columns ``lang``, ``word``, ``pair``, ``n``: a pair has no word and no language, and
-    the sum of a language's words stands at the empty word.
-    """
-    schema = pa.schema([("lang", pa.string()), ("word", pa.string()), ("pair", pa.int64()),
-                        ("n", pa.int64())])
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """Occurrences of every word (with its ``key``) and, at the empty word, of all words."""
+    schema = pa.schema([("lang", pa.string()), ("word", pa.string()), ("key", pa.int64()), ("n", pa.int64())])
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        single, paired = _Tally(schema), _Tally(schema)
+        tally = _Tally(schema)
         for batch, data, offsets in words.pieces(batches, "text"):
             text = _Text(batch, data, offsets)
-            n = len(text.starts)
-            yield from single.add(lang=text.langs.take(pa.array(text.lang)),
-                                  word=text.strings().take(pa.array(np.arange(n) * 2)), n=_ones(n))
-            yield from single.add(lang=text.langs, n=pa.array(np.bincount(text.lang, minlength=len(text.langs))),
-                                  word=pa.repeat(pa.scalar("", pa.large_string()), len(text.langs)))
-            pairs = text.pairs()[text.together()].view(np.int64)
-            yield from paired.add(pair=pa.array(pairs), n=_ones(len(pairs)))
-        yield from single.rest()
-        yield from paired.rest()
+            n, n_langs = len(text.starts), len(text.langs)
+            yield from tally.add(text.langs.take(pa.array(text.lang)), text.strings().take(pa.array(np.arange(n) * 2)),
+                                 pa.array(text.keys().view(np.int64)), _ones(n))
+            yield from tally.add(text.langs, pa.repeat("", n_langs), pa.repeat(0, n_langs),
+                                 pa.array(np.bincount(text.lang, minlength=n_langs)))
+        yield from tally.rest()
 
-    found = _texts(docs).mapInArrow(each, "lang string, word string, pair long, n long")
-    return found.groupBy("lang", "word", "pair").agg(F.sum("n").alias("n"))
+    found = _texts(docs).mapInArrow(each, "lang string, word string, key long, n long")
+    return found.groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
 
 
 def _bits(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return h & np.uint64((1 << FILTER_BITS) - 1), h >> np.uint64(64 - FILTER_BITS)
 
 
-def _filter_of(pairs: DataFrame) -> np.ndarray:
-    """Bitmap with two bits set for each pair; its size doesn't follow the texts."""
-    low = F.col("pair").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    bits = pairs.select(F.explode(F.array(low, F.shiftrightunsigned("pair", 64 - FILTER_BITS))).alias("bit"))
+def _filter_of(frequent: DataFrame) -> np.ndarray:
+    """Bitmap with two bits set for each word's key; its size doesn't follow the texts."""
+    low = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    bits = frequent.select(F.explode(F.array(low, F.shiftrightunsigned("key", 64 - FILTER_BITS))).alias("bit"))
     cells = (bits.groupBy(F.shiftright("bit", 6).alias("cell"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits"))).toArrow()
     bitmap = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
@@ -156,10 +146,10 @@ def _filter_of(pairs: DataFrame) -> np.ndarray:
 
 
 def _suffixes(docs: DataFrame, bitmap: np.ndarray, most_words: int) -> DataFrame:
-    """What follows each place in the texts, up to ``most_words`` words or a rare pair.
+    """What follows each place in the texts, up to ``most_words`` words or a rare one.
 
     Columns ``lang``, ``suffix`` (each word ends in a space) and ``n``.  No frequent phrase
-    holds a rare pair, so none is cut.
+    holds a rare word, so none is cut.
     """
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
     six, low, one = np.uint64(6), np.uint64(63), np.uint64(1)
@@ -169,9 +159,10 @@ def _suffixes(docs: DataFrame, bitmap: np.ndarray, most_words: int) -> DataFrame
         tally = _Tally(schema)
         for batch, data, offsets in words.pieces(batches, "text"):
             text = _Text(batch, data, offsets)
-            goes_on, pairs = text.together(), text.pairs()
-            for bits in _bits(pairs):
-                goes_on &= (shared.value[bits >> six] >> (bits & low)) & one == one
+            known = np.ones(len(text.starts), dtype=bool)
+            for bits in _bits(text.keys()):
+                known &= (shared.value[bits >> six] >> (bits & low)) & one == one
+            goes_on = text.together() & known & np.r_[known[1:], False]
             length = np.ones(len(goes_on), dtype=np.int64)
             going = goes_on
             for _ in range(most_words - 1):
@@ -185,8 +176,7 @@ def _suffixes(docs: DataFrame, bitmap: np.ndarray, most_words: int) -> DataFrame
                                            mask=length <= k)) for k in range(most_words)]
             suffix = pc.binary_join_element_wise(*parts, pa.scalar("", pa.large_string()),
                                                  pa.scalar(" ", pa.large_string()), null_handling="skip")
-            yield from tally.add(lang=text.langs.take(pa.array(text.lang[places])), suffix=suffix,
-                                 n=_ones(len(suffix)))
+            yield from tally.add(text.langs.take(pa.array(text.lang[places])), suffix, _ones(len(suffix)))
         yield from tally.rest()
 
     return _texts(docs).mapInArrow(each, "lang string, suffix string, n long")
@@ -289,16 +279,14 @@ def collocations(docs: DataFrame, least_count: int = LEAST_COUNT, most_words: in
     each time.
     """
     spark = docs.sparkSession
-    # Word pairs count by a 64-bit hash, which can only let a rare pair through.
-    counts = _counts(docs)
-    counts = write_snapshot(spark, counts.where((F.col("n") >= least_count) | (F.col("word") == "")),
-                            "collocations", "counts")
-    bitmap = _filter_of(counts.where("pair is not null"))
+    counts = _word_counts(docs).where((F.col("n") >= least_count) | (F.col("word") == ""))
+    counts = write_snapshot(spark, counts, "collocations", "words")
+    bitmap = _filter_of(counts.where("word <> ''"))
     suffixes = write_snapshot(spark, _suffixes(docs, bitmap, most_words), "collocations", "suffixes")
     phrases = write_snapshot(spark, _sorted_counts(suffixes, least_count, most_words),
                              "collocations", "phrases")
 
-    single = counts.where("pair is null and word <> ''").select("lang", F.col("word").alias("phrase"),
+    single = counts.where("word <> ''").select("lang", F.col("word").alias("phrase"),
                                                                 F.col("n").alias("a"))
     parts = single.union(phrases)
     split = phrases.withColumn("words", F.split("phrase", " "))
