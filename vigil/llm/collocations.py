@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,166 +20,94 @@ TOP = 2000
 UNKNOWN_LANG = "und"
 # A phrase never reaches over one of these characters.
 BREAKS = b".,;:!?\n\v\f\r"
-# The filter of frequent words is a bitmap of fixed size: 2^27 bits, 16 MB.
-FILTER_BITS = 27
-# Suffixes that one task sorts in memory, and rows that it gathers before it sums them up.
-TASK_SUFFIXES = 1 << 19
+# Text whose suffixes one task sorts in memory, and suffixes that are summed before they leave one.
+TASK_BYTES = 1 << 22
 TASK_ROWS = 1 << 18
+# Suffixes sampled for each task, to deal out all of them in equal shares; and in total.
+SAMPLED, MOST_SAMPLED = 100, 1_000_000
 
 _PARTS = 64
 
 
-def _word_map() -> tuple[np.ndarray, np.ndarray]:
-    """Byte maps: one is 0 where a word ends, the other turns A-Z to a-z and keeps the rest."""
-    lower = np.arange(256, dtype=np.uint8)
+def _byte_maps() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each byte: whether it is part of a word, its lower case (A-Z only), whether it ends a piece."""
+    inside, lower = np.ones(256, dtype=np.uint8), np.arange(256, dtype=np.uint8)
+    ends = np.isin(lower, list(BREAKS))
+    inside[ends] = 0
+    inside[list(b" \t")] = 0
     lower[ord("A"): ord("Z") + 1] += 32
-    inside = np.ones(256, dtype=np.uint8)
-    inside[list(b" \t" + BREAKS)] = 0
-    return inside, lower
-
-
-class _Text:
-    """Words of a few documents, with the language of each word's document."""
-
-    def __init__(self, batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray):
-        inside, lower = _word_map()
-        self.found = words.split(data, offsets, inside)
-        self.found.data = lower[data]
-        self.starts, self.ends = self.found.starts, self.found.ends
-        lang = batch.column("lang").dictionary_encode()
-        self.langs = lang.dictionary
-        self.lang = np.repeat(lang.indices.to_numpy(), np.diff(self.found.first))
-        self.hashes = self.found.hashes()
-
-    def together(self) -> np.ndarray:
-        """Whether each word and the next one stand in the same piece of text."""
-        breaks = np.zeros(256, dtype=bool)
-        breaks[list(BREAKS)] = True
-        before = np.r_[0, np.cumsum(breaks[self.found.data])]
-        same = np.zeros(len(self.starts), dtype=bool)
-        same[:-1] = before[self.ends[:-1]] == before[self.starts[1:]]
-        last = self.found.first[1:] - 1
-        same[last[last >= 0]] = False
-        return same
-
-    def keys(self) -> np.ndarray:
-        """Hash of each word with the language."""
-        seeds = np.array([xxhash.xxh64_intdigest(x) for x in self.langs.to_pylist()], dtype=np.uint64)
-        h = (self.hashes + seeds[self.lang]) * np.uint64(0xD6E8FEB86659FD93)
-        return h ^ (h >> np.uint64(32))
-
-    def strings(self) -> pa.Array:
-        """Word k at position 2 k; what lies between the words has the odd positions."""
-        edges = np.column_stack((self.starts, self.ends)).ravel().astype(np.int64)
-        return pa.Array.from_buffers(pa.large_string(), max(0, len(edges) - 1), [
-            None, pa.py_buffer(edges), pa.py_buffer(self.found.data)])
-
-
-class _Tally:
-    """Sums the counts ``n`` of equal rows within a task, as far as they fit in memory."""
-
-    def __init__(self, schema: pa.Schema):
-        self.schema = schema
-        self.parts: list[pa.Table] = []
-        self.size = 0
-
-    def add(self, *columns: pa.Array) -> Iterator[pa.RecordBatch]:
-        self.parts.append(pa.table([c.cast(f.type) for c, f in zip(columns, self.schema)], schema=self.schema))
-        self.size += len(self.parts[-1])
-        if self.size >= TASK_ROWS:
-            self._sum()
-            if self.size >= TASK_ROWS // 2:
-                yield from self.rest()
-
-    def rest(self) -> Iterator[pa.RecordBatch]:
-        if self.parts:
-            self._sum()
-            yield from self.parts[0].combine_chunks().to_batches(1 << 14)
-            self.parts, self.size = [], 0
-
-    def _sum(self) -> None:
-        keys = [c for c in self.schema.names if c != "n"]
-        table = pa.concat_tables(self.parts).group_by(keys, use_threads=False).aggregate([("n", "sum")])
-        self.parts, self.size = [table.select([*keys, "n_sum"]).rename_columns(self.schema.names)], len(table)
-
-
-def _ones(n: int) -> pa.Array:
-    return pa.array(np.ones(n, dtype=np.int64))
-
-
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select("text", F.coalesce("lang", F.lit(UNKNOWN_LANG)).alias("lang"))
-
-
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences of every word (with its ``key``) and, at the empty word, of all words."""
-    schema = pa.schema([("lang", pa.string()), ("word", pa.string()), ("key", pa.int64()), ("n", pa.int64())])
-
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = _Tally(schema)
-        for batch, data, offsets in words.pieces(batches, "text"):
-            text = _Text(batch, data, offsets)
-            n, n_langs = len(text.starts), len(text.langs)
-            yield from tally.add(text.langs.take(pa.array(text.lang)), text.strings().take(pa.array(np.arange(n) * 2)),
-                                 pa.array(text.keys().view(np.int64)), _ones(n))
-            yield from tally.add(text.langs, pa.repeat("", n_langs), pa.repeat(0, n_langs),
-                                 pa.array(np.bincount(text.lang, minlength=n_langs)))
-        yield from tally.rest()
-
-    found = _texts(docs).mapInArrow(each, "lang string, word string, key long, n long")
-    return found.groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
+    return inside, lower, ends
 
 
-def _bits(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return h & np.uint64((1 << FILTER_BITS) - 1), h >> np.uint64(64 - FILTER_BITS)
+def _all_suffixes(lang: pa.Array, data: np.ndarray, offsets: np.ndarray, most_words: int) -> pa.Array:
+    """What follows each word's start up to the end of its piece, ``most_words`` at most.
 
-
-def _filter_of(frequent: DataFrame) -> np.ndarray:
-    """Bitmap with two bits set for each word's key; its size doesn't follow the texts."""
-    low = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    bits = frequent.select(F.explode(F.array(low, F.shiftrightunsigned("key", 64 - FILTER_BITS))).alias("bit"))
-    cells = (bits.groupBy(F.shiftright("bit", 6).alias("cell"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits"))).toArrow()
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
-    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
-    return bitmap
+    The language goes first, and each word ends in a space.
+    """
+    inside, lower, ends = _byte_maps()
+    found = words.split(data, offsets, inside)
+    n = len(found.starts)
+    breaks = np.r_[0, np.cumsum(ends[data])]
+    goes_on = np.zeros(n, dtype=bool)
+    goes_on[:-1] = breaks[found.ends[:-1]] == breaks[found.starts[1:]]
+    last = found.first[1:] - 1
+    goes_on[last[last >= 0]] = False
+    # Every second item is a word; the others are what lies between two words.
+    edges = np.column_stack((found.starts, found.ends)).ravel().astype(np.int64)
+    texts = pa.Array.from_buffers(pa.large_string(), max(0, len(edges) - 1),
+                                  [None, pa.py_buffer(edges), pa.py_buffer(lower[data])])
+    there = np.ones(n, dtype=bool)
+    parts = [lang.cast(pa.large_string()).take(pa.array(np.repeat(np.arange(len(lang)), np.diff(found.first))))]
+    for k in range(most_words):
+        parts.append(texts.take(pa.array(2 * np.minimum(np.arange(n) + k, n - 1), mask=~there)))
+        there = there & np.r_[goes_on[k:], np.zeros(min(k, n), dtype=bool)]
+    empty, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
+    return pc.binary_join_element_wise(*parts, empty, space, null_handling="skip")
 
 
-def _suffixes(docs: DataFrame, bitmap: np.ndarray, most_words: int) -> DataFrame:
-    """What follows each place in the texts, up to ``most_words`` words or a rare one.
+def _suffixes(docs: DataFrame, most_words: int, bounds: list[str]) -> DataFrame:
+    """Distinct suffixes of each stretch of text with their count ``n``.
 
-    Columns ``lang``, ``suffix`` (each word ends in a space) and ``n``.  No frequent phrase
-    holds a rare word, so none is cut.
+    ``part`` is the number of ``bounds``, which are sorted, up to the suffix.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
-    six, low, one = np.uint64(6), np.uint64(63), np.uint64(1)
-    schema = pa.schema([("lang", pa.string()), ("suffix", pa.string()), ("n", pa.int64())])
+    def summed(held: list[pa.Array]) -> Iterator[pa.RecordBatch]:
+        rows = pa.concat_arrays(held)
+        rows = rows.take(pc.sort_indices(rows))
+        new = np.r_[True, pc.not_equal(rows[1:], rows[:-1]).to_numpy(zero_copy_only=False)]
+        starts = np.nonzero(new)[0]
+        counts = np.diff(np.r_[starts, len(rows)])
+        rows = rows.take(pa.array(starts))
+        cuts = [bisect_left(rows, b, key=lambda x: x.as_py()) for b in bounds]
+        part = np.repeat(np.arange(len(bounds) + 1, dtype=np.int32), np.diff([0, *cuts, len(rows)]))
+        table = pa.table({"part": part, "suffix": rows.cast(pa.string()), "n": counts})
+        yield from table.to_batches(1 << 14)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = _Tally(schema)
+        held, size = [], 0
         for batch, data, offsets in words.pieces(batches, "text"):
-            text = _Text(batch, data, offsets)
-            known = np.ones(len(text.starts), dtype=bool)
-            for bits in _bits(text.keys()):
-                known &= (shared.value[bits >> six] >> (bits & low)) & one == one
-            goes_on = text.together() & known & np.r_[known[1:], False]
-            length = np.ones(len(goes_on), dtype=np.int64)
-            going = goes_on
-            for _ in range(most_words - 1):
-                length += going
-                going = goes_on & np.r_[going[1:], False]
-            places = np.nonzero(length > 1)[0]
-            if not len(places):
-                continue
-            strings, length = text.strings(), length[places]
-            parts = [strings.take(pa.array(2 * np.minimum(places + k, len(goes_on) - 1),
-                                           mask=length <= k)) for k in range(most_words)]
-            suffix = pc.binary_join_element_wise(*parts, pa.scalar("", pa.large_string()),
-                                                 pa.scalar(" ", pa.large_string()), null_handling="skip")
-            yield from tally.add(text.langs.take(pa.array(text.lang[places])), suffix, _ones(len(suffix)))
-        yield from tally.rest()
-
-    return _texts(docs).mapInArrow(each, "lang string, suffix string, n long")
+            held.append(_all_suffixes(batch.column("lang"), data, offsets, most_words))
+            size += len(held[-1])
+            if size >= TASK_ROWS:
+                yield from summed(held)
+                held, size = [], 0
+        if size:
+            yield from summed(held)
+
+    # An encoded language has no space.
+    lang = F.url_encode(F.coalesce("lang", F.lit(UNKNOWN_LANG))).alias("lang")
+    return docs.select("text", lang).mapInArrow(each, "part int, suffix string, n long")
+
+
+def _equal_shares(docs: DataFrame, most_words: int) -> list[str]:
+    """Suffixes that cut the sorted ones of all texts into shares that each fit a task."""
+    size = docs.agg(F.count("*").alias("docs"), F.sum(F.octet_length("text")).alias("text")).first()
+    n_tasks = max(docs.sparkSession.sparkContext.defaultParallelism, (size.text or 0) // TASK_BYTES + 1)
+    wanted = min(SAMPLED * n_tasks, MOST_SAMPLED)
+    share = min(1.0, wanted / max(1, size.docs))
+    each = min(1.0, wanted / max(1, share * (size.text or 0) / 8))
+    some = _suffixes(docs.sample(share, seed=1), most_words, []).sample(each, seed=1)
+    found = sorted({r.suffix for r in some.select("suffix").collect()})
+    return [found[k * len(found) // n_tasks] for k in range(1, n_tasks)] if len(found) >= n_tasks else found
 
 
 def frequent_prefixes(suffixes: np.ndarray, counts: np.ndarray, least: int) -> list[tuple[int, int, int]]:
@@ -220,45 +148,42 @@ def _numbered(suffixes: pa.Array, most_words: int) -> np.ndarray:
     return table
 
 
-def _sorted_counts(suffixes: DataFrame, least: int, most_words: int) -> DataFrame:
-    """Count of every phrase of two words or more that occurs ``least`` times.
+def _prefix_counts(docs: DataFrame, least: int, most_words: int) -> DataFrame:
+    """Count ``a`` of every phrase of a language that occurs ``least`` times.
 
-    Suffixes are dealt out by ranges of their leading words, so equal shares go to all tasks
-    whatever words are common.  A phrase's suffixes lie side by side.  Only a phrase that a
-    task's first or last suffix starts with can have more of them in another task; those are
-    passed on whatever their count, and summed.
+    One-word phrases are counted too, and the empty phrase counts all words.  Suffixes are
+    dealt out by ranges of their leading words, so all tasks get equal shares whatever words
+    are common.  A phrase's suffixes lie side by side.  Only a phrase that a task's first or
+    last suffix starts with can have more of them in another task; those are passed on
+    whatever their count, and summed.
     """
-    def counted(lang: str, suffix: pa.Array, n: np.ndarray) -> pa.RecordBatch:
-        table = _numbered(suffix, most_words)
-        found = [x for x in frequent_prefixes(table, n, least) if x[1] > 1]
-        ends = pc.min_max(suffix).as_py()
-        for row in {pc.index(suffix, end).as_py() for end in ends.values()}:
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if b.num_rows]
+        if not held:
+            return
+        rows = pa.Table.from_batches(held).combine_chunks()
+        suffix, n = rows["suffix"].chunk(0), rows["n"].to_numpy()
+        table = _numbered(suffix, most_words + 1)
+        found = frequent_prefixes(table, n, least)
+        for end in set(pc.min_max(suffix).as_py().values()):
+            row = pc.index(suffix, end).as_py()
             same = np.ones(len(n), dtype=bool)
-            for depth in range(most_words):
+            for depth in range(most_words + 1):
                 same &= table[:, depth] == table[row, depth]
                 total = int(n[same].sum())
-                if depth and table[row, depth] >= 0 and total < least:
+                if table[row, depth] >= 0 and total < least:
                     found.append((row, depth + 1, total))
         texts = suffix.take(pa.array([x[0] for x in found], pa.int64())).to_pylist()
         phrases = {" ".join(t.split(" ")[:x[1]]): x[2] for t, x in zip(texts, found)}
-        return pa.record_batch([pa.repeat(lang, len(phrases)), pa.array(phrases, pa.string()),
-                                pa.array(phrases.values(), pa.int64())], names=["lang", "phrase", "n"])
-
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if not held:
-            return
-        rows = pa.Table.from_batches(held)
-        for lang in pc.unique(rows["lang"]).to_pylist():
-            own = rows.filter(pc.equal(rows["lang"], lang)).combine_chunks()
-            yield counted(lang, own["suffix"].combine_chunks() if own["suffix"].num_chunks != 1
-                          else own["suffix"].chunk(0), own["n"].to_numpy())
+        yield pa.record_batch([pa.array(phrases, pa.string()), pa.array(phrases.values(), pa.int64())],
+                              names=["key", "n"])
 
-    n_tasks = max(suffixes.sparkSession.sparkContext.defaultParallelism,
-                  suffixes.count() // TASK_SUFFIXES + 1)
-    found = (suffixes.repartitionByRange(n_tasks, "lang", "suffix")
-             .mapInArrow(each, "lang string, phrase string, n long"))
-    return found.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+    bounds = _equal_shares(docs, most_words)
+    found = (_suffixes(docs, most_words, bounds).repartitionById(len(bounds) + 1, "part")
+             .select("suffix", "n").mapInArrow(each, "key string, n long"))
+    lang = F.substring_index("key", " ", 1)
+    return (found.groupBy("key").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+            .select(F.url_decode(lang).alias("lang"), F.substr("key", F.length(lang) + 2).alias("phrase"), "a"))
 
 
 def _whole(n: Column) -> Column:
@@ -279,16 +204,8 @@ def collocations(docs: DataFrame, least_count: int = LEAST_COUNT, most_words: in
     each time.
     """
     spark = docs.sparkSession
-    counts = _word_counts(docs).where((F.col("n") >= least_count) | (F.col("word") == ""))
-    counts = write_snapshot(spark, counts, "collocations", "words")
-    bitmap = _filter_of(counts.where("word <> ''"))
-    suffixes = write_snapshot(spark, _suffixes(docs, bitmap, most_words), "collocations", "suffixes")
-    phrases = write_snapshot(spark, _sorted_counts(suffixes, least_count, most_words),
-                             "collocations", "phrases")
-
-    single = counts.where("word <> ''").select("lang", F.col("word").alias("phrase"),
-                                                                F.col("n").alias("a"))
-    parts = single.union(phrases)
+    counts = write_snapshot(spark, _prefix_counts(docs, least_count, most_words), "collocations", "counts")
+    phrases = counts.where(F.contains("phrase", F.lit(" ")))
     split = phrases.withColumn("words", F.split("phrase", " "))
     n_words = F.size("words")
     inner = (split.where(n_words > 2).select("lang", F.explode(F.array(
@@ -301,10 +218,10 @@ def collocations(docs: DataFrame, least_count: int = LEAST_COUNT, most_words: in
             k.alias("k"), F.array_join(F.slice("words", F.lit(1), k), " ").alias("left"),
             F.array_join(F.slice("words", k + 1, n_words - k), " ").alias("right")))).alias("cut"))
     for side, name in (("left", "l"), ("right", "r")):
-        known = parts.select("lang", F.col("phrase").alias("part"), F.col("a").alias(name))
+        known = counts.select("lang", F.col("phrase").alias("part"), F.col("a").alias(name))
         cuts = (cuts.withColumn("part", F.col(f"cut.{side}")).join(known, ["lang", "part"]).drop("part"))
     # One row for each language.
-    totals = counts.where("word = ''").select("lang", "n")
+    totals = counts.where("phrase = ''").select("lang", F.col("a").alias("n"))
     score = F.call_function("div", F.lit(1000).cast("decimal(4,0)") * _whole(F.col("a")) * _whole(F.col("n")),
                             _whole(F.col("l")) * _whole(F.col("r")))
     scored = cuts.join(totals, "lang").withColumn("score", score)
