@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions import scalar
 from vigil.functions.text import full_match
-from vigil.operators import alerts, enrich
+from vigil.operators import alerts, enrich, expressions
 
 AT = dt.datetime(2026, 3, 1)
 POLICY = ("policy_id string, version int, site string, application string, alert_executor_id string, "
@@ -30,6 +30,34 @@ def test_only_plain_comparisons_are_valid(spark):
     assert all((r.reason is None) == r.valid for r in verdicts.values())
 
 
+def test_expressions_call_only_the_listed_functions(spark):
+    verdicts = {r.policy_id: r.valid for r in alerts.validate_policies(spark, _policies(spark, {
+        "listed": "contains_ignore_case(src, 'PAY') AND length(cmd) > 3 OR NOT (Full_Match(user, 'a.*'))",
+        "session": "user() = 'x'", "column": "cmd('x')", "other": "reflect('java.lang.System', 'exit') = 'x'",
+        "hidden": r"'\'' = user() or '\'' = cmd", "arguments": "length(cmd, src) > 1",
+        "escaped": r"cmd = '\' or user() = \''"})).collect()}
+    assert {k for k, valid in verdicts.items() if valid} == {"listed", "escaped"}
+
+
+def test_text_functions(spark):
+    texts = [("/User/a/PRIVATE/x",), ("/user/a/private/x\n",), ("/user/a/private/x y ",), (None,), ("a.b.b",), ("(a",)]
+    rows = spark.createDataFrame(texts, "t string")
+    expressions.register_functions(spark)
+
+    def found(expression):
+        return [r[0] for r in rows.select(F.expr(expression)).collect()]
+
+    assert found("full_match_ignore_case(t, '/USER/[^/]+/PRIVATE/.*')") == [True, False, True, None, False, False]
+    assert found("full_match(t, 'a.*|b')") == [False, False, False, None, True, False]
+    assert found("equals_ignore_case(t, '/USER/A/PRIVATE/X')") == [True, False, False, None, False, False]
+    assert found("contains_ignore_case(t, '(A')") == [False, False, False, None, False, True]
+    assert found("replace_first(t, '.b', '')")[3:] == [None, "a.b", "(a"]
+    assert found("replace_first(t, '.b', null)")[3:] == [None, None, None]
+    assert found("char_at(t, 1)")[3:] == [None, ".", "a"]
+    assert found("compare_text(t, 'a')")[3:] == [None, 1, -1]
+    assert found("from_hex(to_hex(t))") == [t for t, in texts] and set(found("from_hex('zz')")) == {None}
+
+
 def test_a_type_mismatch_matches_nothing_and_stops_no_other_policy(spark):
     policies = _policies(spark, {"number": "cmd = 5", "open": "cmd = 'open'"})
     events = spark.createDataFrame(

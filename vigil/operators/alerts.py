@@ -10,14 +10,12 @@ join between events and policies is needed.
 from __future__ import annotations
 
 import json
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from vigil.operators import sequential
+from vigil.operators import expressions, sequential
 from vigil.session import without_ansi
 
 # Event columns a policy of each application may name (case-insensitive).
@@ -37,12 +35,6 @@ APPLICATION_COLUMNS: dict[str, dict[str, str]] = {
                         "value": "double"},
 }
 
-# What an expression may hold besides column names: single-quoted text, numbers,
-# comparisons, lists and these words.
-EXPRESSION_PARTS = re.compile(r"'(?:[^']|'')*'|[0-9]+(?:\.[0-9]+)?|[A-Za-z_][A-Za-z0-9_]*"
-                              r"|<=|>=|<>|!=|[=<>(),-]|\s+")
-EXPRESSION_WORDS = {"and", "or", "not", "in", "like", "between", "is", "null", "true", "false"}
-
 DEDUPE_SCHEMA = "struct<alertDedupIntervalMin:int, emailDedupIntervalMin:int, fields:array<string>>"
 CHANNELS_SCHEMA = "array<struct<channel:string, topic:string, recipients:string>>"
 
@@ -70,12 +62,7 @@ class Verdict:
 
 
 def check_expression(spark: SparkSession, application: str, policy_def: str | None) -> Verdict:
-    """Let Spark's parser and analyser judge a filter expression.
-
-    The expression is analysed against an empty frame holding exactly the
-    application's event columns, so unknown fields and syntax errors are
-    caught without touching data; the result must be boolean.
-    """
+    """Whether a filter policy's definition holds an expression that can run."""
     cols = APPLICATION_COLUMNS.get(application)
     if cols is None:
         return Verdict(False, f"unknown application {application!r}", None)
@@ -84,24 +71,8 @@ def check_expression(spark: SparkSession, application: str, policy_def: str | No
     except ValueError as e:
         return Verdict(False, f"policy definition is not JSON: {e}", None)
     expr = spec.get("expression") if isinstance(spec, dict) else None
-    if not isinstance(expr, str) or not expr.strip():
-        return Verdict(False, "no expression string", None)
-    rest = EXPRESSION_PARTS.sub("", expr)
-    if rest:
-        return Verdict(False, f"not allowed in an expression: {rest[0]!r}", expr)
-    names = [p for p in EXPRESSION_PARTS.findall(expr) if p[0].isalpha() or p[0] == "_"]
-    other = [n for n in names if n.lower() not in EXPRESSION_WORDS and n.lower() not in cols]
-    if other:
-        return Verdict(False, f"neither a column nor a comparison word: {', '.join(other)}", expr)
-    schema = T.StructType.fromDDL(", ".join(f"`{c}` {t}" for c, t in cols.items()))
-    empty = spark.createDataFrame([], schema)
-    try:
-        dtype = empty.select(F.expr(expr).alias("__p")).schema["__p"].dataType
-    except Exception as e:  # parse and analysis errors both mean invalid
-        return Verdict(False, str(e).strip() or type(e).__name__, expr)
-    if not isinstance(dtype, T.BooleanType):
-        return Verdict(False, f"expression is {dtype.simpleString()}, not boolean", expr)
-    return Verdict(True, None, expr)
+    reason = expressions.fault(spark, cols, expr)
+    return Verdict(reason is None, reason, expr)
 
 
 def validate_policies(spark: SparkSession, policies: DataFrame) -> DataFrame:
@@ -135,6 +106,7 @@ def evaluate(events: DataFrame, rows: list, application: str) -> DataFrame:
     with a number.
     """
     hit_type = "struct<policy_id:string, application:string, alert_executor_id:string>"
+    expressions.register_functions(events.sparkSession)
     hits = [F.when((F.col("site") == F.lit(r["site"]))
                    & F.coalesce(F.expr(r["expression"]), F.lit(False)),
                    F.struct(F.lit(r["policy_id"]).alias("policy_id"),
@@ -143,7 +115,8 @@ def evaluate(events: DataFrame, rows: list, application: str) -> DataFrame:
             for r in rows]
     arr = F.array_compact(F.array(*hits)) if hits else F.array().cast(f"array<{hit_type}>")
     with without_ansi(events.sparkSession):
-        out = events.withColumn("__hit", F.explode(arr))
+        # Spark takes the text functions in a projection, but not in a generator.
+        out = events.withColumn("__hits", arr).withColumn("__hit", F.explode("__hits")).drop("__hits")
     return out.select("*", "__hit.*").drop("__hit")
 
 

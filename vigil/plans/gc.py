@@ -17,6 +17,14 @@ def gc_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.write_snapshot(spark, ev, "gc_event_ingest", "gc_events")
 
 
+def policy_events(events: DataFrame) -> DataFrame:
+    """GC events with the columns that policies name and the site that the host's name holds."""
+    cluster = F.get(F.split("host", r"\."), F.lit(1))
+    return events.select("path", "line_no", F.regexp_replace(cluster, r"\d+$", "").alias("site"), "event_ts", "host",
+                         "event_type", F.col("paused_sec").alias("paused_gc_time_sec"),
+                         F.col("perm_used_kb").isNotNull().alias("perm_area_gc"))
+
+
 def perm_gen_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """GC events in which the permanent generation was collected."""
     return gc_events(spark, data_dir).where(F.col("perm_used_kb").isNotNull()).select(

@@ -22,24 +22,30 @@ def validate_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.select("site", "policy_id", "version", "application", "valid", "reason")
 
 
+def enriched(spark: SparkSession, data_dir: str, events: DataFrame) -> DataFrame:
+    """HDFS audit events with normalised src, sensitivity type and security zone."""
+    events = events.withColumn("src", normalize_path(F.col("src")))
+    events = enrich.label_by_rules(events, table(spark, data_dir, "sensitivity_rules"), "hdfs",
+                                   F.col("src"), mode="full")
+    return enrich.enrich_zone(events, table(spark, data_dir, "ip_zones"))
+
+
 def enriched_hdfs_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reassembled HDFS events (raw and derived) with normalised src,
-    sensitivity type and security zone: the input of HDFS audit policies."""
-    ev = sequences.reassemble_commands(hdfs_events(spark, data_dir))
-    ev = ev.withColumn("src", normalize_path(F.col("src")))
-    ev = enrich.label_by_rules(ev, table(spark, data_dir, "sensitivity_rules"), "hdfs",
-                               F.col("src"), mode="full")
-    return enrich.enrich_zone(ev, table(spark, data_dir, "ip_zones"))
+    """Raw and derived HDFS events as the HDFS audit policies take them."""
+    return enriched(spark, data_dir, sequences.reassemble_commands(hdfs_events(spark, data_dir)))
 
 
-def hdfs_policy_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = A.live_filter_policies(spark, table(spark, data_dir, "policies"), HDFS_APP)
+def hdfs_policy_matches(spark: SparkSession, data_dir: str, policies: DataFrame | None = None) -> DataFrame:
+    """Matches of the stored filter policies, or of others, on the HDFS audit events."""
+    if policies is None:
+        policies = table(spark, data_dir, "policies")
+    rows = A.live_filter_policies(spark, policies, HDFS_APP)
     return A.evaluate(enriched_hdfs_events(spark, data_dir), rows, HDFS_APP)
 
 
-def evaluate_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_policies(spark: SparkSession, data_dir: str, policies: DataFrame | None = None) -> DataFrame:
     """Every live, valid HDFS filter policy of a site run on that site's events."""
-    m = hdfs_policy_matches(spark, data_dir)
+    m = hdfs_policy_matches(spark, data_dir, policies)
     return m.select("site", "policy_id", "msg_partition", "msg_offset", "cmd", "event_ts", "user")
 
 
