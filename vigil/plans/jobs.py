@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from vigil.functions.hive_query import resources
 from vigil.operators import alerts as A
 from vigil.operators import enrich, tables
 from vigil.plans.common import table
@@ -120,45 +124,30 @@ def hive_query_operations(spark: SparkSession, data_dir: str) -> DataFrame:
                     insert_target(F.col("stmt")).alias("target"))
 
 
-_TABLE_RE = r"(?i)\b(?:FROM|JOIN)\s+([A-Za-z_][\w.]*)(?:\s+(?:AS\s+)?([A-Za-z_]\w*))?"
+def _with_resources(jobs: DataFrame) -> DataFrame:
+    """Each job once for every table or column that its query touches, with the command."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [resources(q.as_py(), d.as_py()) for q, d in zip(batch.column("query"), batch.column("database"))]
+            yield pa.record_batch([*batch.columns, pa.array([c for c, _ in found], pa.string()),
+                                   pa.array([r for _, r in found], pa.list_(pa.string()))],
+                                  names=[*batch.schema.names, "command", "resources"])
 
+    schema = T.StructType([*jobs.schema, T.StructField("command", T.StringType()),
+                           T.StructField("resources", T.ArrayType(T.StringType()))])
+    return jobs.mapInArrow(each, schema).withColumn("resource", F.explode("resources")).drop("resources")
 
-def hive_query_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each Hive query as an operation with the /db/table/column resources it touches.
 
-    Tables come from FROM and JOIN clauses (unqualified names take the job's
-    database); columns from the select list, with 'alias.col' resolved to its
-    table and bare columns given to every table of the statement; '*' stays.
-    """
-    h = hive_jobs(spark, data_dir)
-    stmt = F.col("stmt")
-    names = F.regexp_extract_all(stmt, F.lit(_TABLE_RE), 1)
-    aliases = F.regexp_extract_all(stmt, F.lit(_TABLE_RE), 2)
-    qualified = F.transform(names, lambda n: F.when(F.instr(n, ".") > 0, F.lower(n))
-                            .otherwise(F.lower(F.concat(F.col("database"), F.lit("."), n))))
-    sel = F.regexp_extract(stmt, r"(?is)^SELECT\s+(?:DISTINCT\s+)?(.*?)\s+FROM\s", 1)
-    items = F.transform(F.split(sel, ","), lambda x: F.trim(
-        F.regexp_replace(F.regexp_replace(x, r"(?is)\s+AS\s+\w+$", ""), r"\s+\w+$", "")))
-    cols = F.filter(items, lambda x: x.rlike(r"^(\*|[A-Za-z_]\w*(\.[A-Za-z_]\w*)?)$"))
-    e = h.select("job_id", "site", "user", "database", "started_at",
-                 operation_of(stmt).alias("operation"), insert_target(stmt).alias("target"),
-                 F.arrays_zip(qualified.alias("t"), aliases.alias("a")).alias("tabs"),
-                 cols.alias("cols"))
-    t = e.select("*", F.explode_outer("tabs").alias("tab"))
-    t = t.select("*", F.explode_outer(F.when(F.size("cols") > 0, F.col("cols"))
-                                      .otherwise(F.array(F.lit(None).cast("string"))))
-                 .alias("col"))
-    col_alias = F.when(F.instr("col", ".") > 0, F.substring_index("col", ".", 1))
-    col_name = F.when(F.instr("col", ".") > 0, F.substring_index("col", ".", -1)) \
-        .otherwise(F.col("col"))
-    belongs = col_alias.isNull() | (col_alias == F.col("tab.a")) | \
-        (col_alias == F.substring_index("tab.t", ".", -1))
-    t = t.where(F.col("tab").isNotNull() & (F.col("col").isNull() | belongs))
-    res = F.concat(F.lit("/"), F.replace(F.col("tab.t"), F.lit("."), F.lit("/")),
-                   F.when(F.col("col").isNotNull(), F.concat(F.lit("/"), F.lower(col_name)))
-                   .otherwise(F.lit("")))
-    return t.select("job_id", "site", "user", "database", "operation", "target",
-                    F.col("started_at").alias("event_ts"), res.alias("resource")).distinct()
+def hive_query_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables and columns that each Hive query touches, and its command."""
+    return _with_resources(hive_jobs(spark, data_dir)).select("job_id", "site", "user", "command", "resource")
+
+
+def hive_query_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each Hive query as an operation with its insert target and the resources it touches."""
+    return _with_resources(hive_jobs(spark, data_dir)).select(
+        "job_id", "site", "user", "database", operation_of(F.col("stmt")).alias("operation"),
+        insert_target(F.col("stmt")).alias("target"), F.col("started_at").alias("event_ts"), "command", "resource")
 
 
 def enrich_resource_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +159,7 @@ def enrich_resource_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame
 
 def hive_query_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hive resource-access events checked against live Hive filter policies."""
-    ev = enrich_resource_sensitivity(spark, data_dir).withColumnRenamed("operation", "command")
+    ev = enrich_resource_sensitivity(spark, data_dir)
     rows = A.live_filter_policies(spark, table(spark, data_dir, "policies"), "hiveQueryLog")
     m = A.evaluate(ev, rows, "hiveQueryLog")
     return m.select("site", "policy_id", "job_id", "event_ts", "user", "command", "resource",
