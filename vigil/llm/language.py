@@ -17,7 +17,6 @@ from vigil.operators.tables import write_snapshot
 # Word statistics live in tables of fixed size, whatever the vocabulary.
 CELLS = 1 << 16
 SAMPLE_ROWS = 20_000
-MOST_LANGUAGES = 64
 # Neighbouring words depend on each other: text evidence counts as so many words at most.
 MOST_WORDS = 50.0
 PRIOR_PAGES = 5.0
@@ -48,8 +47,7 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     """Learn from at most ``sample_rows`` documents with a language, chosen by a hash of ids."""
     sample = (docs.where("lang is not null and text is not null").select("doc_id", "lang")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
-    languages = [r[0] for r in sample.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-                 .limit(MOST_LANGUAGES).collect()]
+    languages = [r[0] for r in sample.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages) + 1, CELLS), np.int64)
@@ -97,7 +95,8 @@ def identify(pages: DataFrame, model: Model) -> DataFrame:
     host, smoothed by that of its address suffix, smoothed by that of all pages; each
     comes from grouped counts of what the texts alone suggest.  The declared language
     counts by how often pages of each language declare it.  A page without text,
-    address or markup is judged by the evidence that it has.
+    address or markup is judged by the evidence that it has.  A model that knows no language
+    names none.
     """
     languages = model.languages
     url, html = F.coalesce("url", F.lit("")), F.coalesce("html", F.lit(""))
@@ -107,6 +106,9 @@ def identify(pages: DataFrame, model: Model) -> DataFrame:
         F.regexp_extract(host, r"([^.]+)$", 1).alias("suffix"),
         F.lower(F.regexp_extract(html, r"""(?i)<html[^>]*\blang\s*=\s*["']?([a-z]{2,3})""", 1))
         .alias("declared"), "html")
+    if not languages:
+        return rows.selectExpr("page_id", "cast(null as string) as lang", "cast(null as double) as probability",
+                               "nullif(declared, '') as declared", "host")
     rows = write_snapshot(pages.sparkSession, _with_text_evidence(rows, model)
                           .withColumn("guess", F.array_position("evidence", F.array_max("evidence"))),
                           "language", "evidence")

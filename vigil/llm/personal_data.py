@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +58,8 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
                 found.append((start, 0, match.end()))
                 last = match.end()
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append((match.start(), 1, match.end()))
     for match in _CARD.finditer(text):
         digits = _digits(match[0])
@@ -90,8 +93,9 @@ def _candidates(text: str) -> list[tuple[int, int, int, int]]:
     loose = [(m.start(), 5, m.end()) for m in _NUMBER.finditer(text)]
     if "dot" in text:
         loose += [(m.start(), 4, m.end()) for m in _WRITTEN.finditer(text)]
-    taken = [(a, b) for a, _, b in fixed]
-    loose = [s for s in loose if all(s[2] <= a or b <= s[0] for a, b in taken)]
+    # Furthest end of the fixed spans so far; those are in the order of their starts.
+    starts, ends = [s[0] for s in fixed], [0, *accumulate((s[2] for s in fixed), max)]
+    loose = [s for s in loose if ends[bisect_left(starts, s[2])] <= s[0]]
     out = []
     for start, kind, end in fixed + loose:
         span = text[start:end]

@@ -21,8 +21,8 @@ _SPACE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCH = re.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # Encodings kept between texts by one worker; older ones are computed again when needed.
 KEPT_WORDS = 400_000
-# Long words are encoded in steps of this many bytes, which bounds the recursion.
-_STRIDE = 64
+# Prefixes of words longer than this many bytes are encoded in order, which bounds the recursion.
+_LONG = 256
 
 
 def _byte_letters() -> dict[str, int]:
@@ -120,8 +120,8 @@ class TrieEncoder:
                     break
                 shared += 1
             last[shared + 1:] = [None] * (len(word) - shared)
-            for end in range(shared + _STRIDE, len(word), _STRIDE):
-                last[end] or self._last_token(word, end, last)
+            for end in range(shared + 1, len(word) if len(word) > _LONG else 0):
+                self._last_token(word, end, last)
             ids, end = [], len(word)
             while end:
                 token = last[end] or self._last_token(word, end, last)
