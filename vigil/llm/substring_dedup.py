@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm import words
+from vigil.llm.bitmap import filter_of, maybe_in
 
 WINDOW_WORDS = 50
 
@@ -43,24 +44,20 @@ def _half_windows(docs: DataFrame, window: int) -> DataFrame:
             anchors, chosen = np.unique(anchors, return_index=True)
             doc = np.searchsorted(found.first, anchors, side="right") - 1
             yield pa.record_batch([batch.column(0).take(pa.array(doc)),
-                                   pa.array(anchors - found.first[doc]),
-                                   pa.array(hashes[chosen].view(np.int64))],
-                                  names=["doc_id", "place", "hash"])
+                                   pa.array(hashes[chosen].view(np.int64))], names=["doc_id", "hash"])
+
+    return docs.select("doc_id", "text").mapInArrow(each, "doc_id long, hash long")
 
-    return docs.select("doc_id", "text").mapInArrow(each, "doc_id long, place long, hash long")
 
+def _full_windows(docs: DataFrame, window: int, repeated: np.ndarray) -> DataFrame:
+    """Windows around the half-length runs that the filter ``repeated`` lets through."""
+    shared = docs.sparkSession.sparkContext.broadcast(repeated)
 
-def _full_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Windows around the half-length runs in ``places`` only."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in words.pieces(batches, "text"):
             found = words.split(data, offsets, words.white_space_words())
-            starts, anchors, _ = _anchored(found, window)
-            places = batch.column("places")
-            known = (np.repeat(found.first[:-1], places.value_lengths().to_numpy())
-                     + places.flatten().to_numpy())
-            kept = np.isin(anchors, known)
-            starts = starts[kept]
+            starts, _, hashes = _anchored(found, window)
+            starts = starts[maybe_in(shared.value, hashes)]
             doc = np.searchsorted(found.first, starts, side="right") - 1
             ends = words.runs(found.hashes(), np.array([0, len(found.starts)]), window)[1]
             yield pa.record_batch([batch.column(0).take(pa.array(doc)),
@@ -68,20 +65,13 @@ def _full_windows(docs: DataFrame, window: int) -> DataFrame:
                                    pa.array(ends[starts].view(np.int64))],
                                   names=["doc_id", "place", "hash"])
 
-    return docs.select("doc_id", "text", "places").mapInArrow(
-        each, "doc_id long, place long, hash long")
-
-
-def _repeated(windows: DataFrame) -> DataFrame:
-    """Windows whose words also occur in another document; ``first_id`` is the smallest."""
-    shared = (windows.groupBy("hash").agg(F.min("doc_id").alias("first_id"),
-                                          F.max("doc_id").alias("last_id"))
-              .where("first_id < last_id").drop("last_id"))
-    return windows.join(shared, "hash")
+    return docs.select("doc_id", "text").mapInArrow(each, "doc_id long, place long, hash long")
 
 
-def _places(windows: DataFrame) -> DataFrame:
-    return windows.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+def _in_two_documents(windows: DataFrame) -> DataFrame:
+    """Hashes that two documents have; ``first_id`` is the smallest."""
+    return (windows.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+            .where("first_id < last_id").drop("last_id"))
 
 
 def repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -90,11 +80,13 @@ def repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> Data
     Returns ``doc_id`` and ``places``, word positions from 0.  Half-length runs are
     compared first; only those found in two documents are extended to the full
     window.  Every window holds one anchor run that depends on its words alone, so
-    the first comparison needs few runs and misses none.
+    the first comparison needs few runs and misses none.  Windows are equal when their
+    64-bit hashes are: among n different ones, about n^2 / 4e19 pairs are wrongly equal.
     """
-    candidates = _places(_repeated(_half_windows(docs, window_words)))
-    windows = _full_windows(docs.join(candidates, "doc_id"), window_words)
-    return _places(_repeated(windows).where("doc_id > first_id"))
+    repeated = filter_of(_in_two_documents(_half_windows(docs, window_words)).select("hash"))
+    windows = _full_windows(docs, window_words, repeated)
+    found = windows.join(_in_two_documents(windows), "hash").where("doc_id > first_id")
+    return found.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
 
 def without_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS,
@@ -107,7 +99,6 @@ def without_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS,
     input.  A null text has no words; a row without an id loses none.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    # With the same filter here and there, the texts are shuffled by id only once.
     named = docs.where("doc_id is not null")
     marked = named.join(repeated_passages(named, window_words), "doc_id", "left").union(
         docs.where("doc_id is null").withColumn("places", F.lit(None).cast("array<bigint>")))
