@@ -1,5 +1,7 @@
 """Near-duplicate documents, repeated lines and repeated passages on built rows."""
 
+import random
+
 from vigil.llm import line_dedup, simhash, substring_dedup
 
 
@@ -56,6 +58,38 @@ def test_lines_within_the_edit_limit_are_all_found(documents, prose):
     assert {(r.doc_id, r.kept_doc_id) for r in found} == expected
 
 
+def test_lines_equal_all_pairs_compared(documents):
+    draw = random.Random(5)
+    vocabulary = [f"word{k}" for k in range(30)]
+    lines = [[draw.choice(vocabulary) for _ in range(draw.randint(5, 14))] for _ in range(60)]
+    for line in lines[:60]:
+        for _ in range(draw.randint(0, 3)):
+            at, edited = draw.randrange(len(line)), list(line)
+            edited[at: at + draw.randint(0, 1)] = draw.choice([[], [draw.choice(vocabulary)]])
+            lines.append(edited)
+    lines = [line for line in lines if len(line) >= 5]
+    draw.shuffle(lines)
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    keeper = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if 5 * edits(a, b) <= max(len(a), len(b)) and keeper[i] != keeper[j]:
+                low, high = sorted((keeper[i], keeper[j]))
+                keeper = [low if k == high else k for k in keeper]
+    found = line_dedup.duplicate_lines(documents(*(
+        (k, "A title\n" * (k == 0) + " ".join(line).upper() + "!") for k, line in enumerate(lines))))
+    assert {r.doc_id: r.kept_doc_id for r in found.collect()} == {
+        i: k for i, k in enumerate(keeper) if i != k}
+
+
 def test_short_lines_and_scripts_without_spaces(documents):
     line = "今天天气很好我们一起去公园散步吧"
     docs = documents((1, f"Read more\n---\n\nC++\n{line}"), (2, "Read more\n---\n\nC#\nread more"),

@@ -2,137 +2,249 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from hashlib import blake2b
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from vigil.llm.linking import bucket_components, crowded
+from vigil.llm import words
+from vigil.llm.bitmap import filter_of, maybe_in
+from vigil.llm.linking import bucket_components
 from vigil.operators.tables import write_snapshot
 
 LEAST_WORDS = 5
 LEAST_SIMILARITY = 0.8
 # Longer lines are compared in parts, which bounds each comparison.
-PART_CHARS = 800
-# A part ends between two words in one of so many cases, and after this many at the latest.
-PART_WORDS, MOST_PART_WORDS = 64, 512
-# ASCII punctuation and white space separate words.
-MARKS = r"\x00-/:-@\[-`{-\x7f"
-# Scripts without spaces between words: each character counts as a word.
-SPACELESS = "".join(rf"\p{{Is{name}}}" for name in (
-    "Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
-WORD = f"(?:[{SPACELESS}]|[^{MARKS}{SPACELESS}]+)"
-
-
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of a value that is computed once, also where lambdas refer to it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _cut(line: Column) -> Column:
-    """Parts of a long line, cut where two neighbouring words have a certain hash.
-
-    So the cuts are at the same words again behind an edit.  No part is under five words
-    unless the line is.
+MOST_WORDS = 512
+# A long line is cut between two words in one of so many cases.
+PART_WORDS = 64
+BLANKS = b" \t\r\v\f"
+# A word becomes one of the characters from U+0800 to U+D7FF.
+FIRST_LETTER, LETTERS = 0x0800, 0xD000
+# Code points of scripts without spaces between words: Thai and Lao, Myanmar, Khmer,
+# Japanese syllables and Chinese characters.
+SPACELESS = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF)]
+
+
+def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every line; an empty last line of a text is left out."""
+    breaks = np.nonzero(data == 10)[0]
+    starts = np.union1d(offsets[:-1], breaks + 1)
+    starts = starts[starts < len(data)]
+    ends = np.r_[starts[1:], len(data)][: len(starts)]
+    return starts, ends - (data[ends - 1] == 10)
+
+
+def _words(data: np.ndarray, starts: np.ndarray) -> words.Words:
+    """Words of every line; in scripts without spaces each character is one."""
+    found = words.split(data, np.r_[starts, len(data)], words.plain_words())
+    lead = np.nonzero(data[:-2] >= 0xE0)[0]
+    if len(lead):
+        code = ((data[lead] & 15).astype(np.int64) << 12 | (data[lead + 1] & 63).astype(np.int64) << 6
+                | data[lead + 2] & 63)
+        code[data[lead] >= 0xF0] = 0
+        alone = np.zeros(len(lead), dtype=bool)
+        for low, high in SPACELESS:
+            alone |= (code >= low) & (code <= high)
+        edges = np.union1d(lead[alone], lead[alone] + 3)
+        edges = edges[edges < len(data)]
+        edges = edges[(found.data[edges] != 0) & (found.data[edges - 1] != 0) & (edges > 0)]
+        found.starts, found.ends = np.union1d(found.starts, edges), np.union1d(found.ends, edges)
+        found.first = np.searchsorted(found.starts, found.offsets)
+    return found
+
+
+def _cuts(hashes: np.ndarray) -> np.ndarray:
+    """First word of every part of a long line.
+
+    The cuts depend on the two words beside them, so behind an edit they are at the
+    same words again.  No part is under five words.
     """
-    least = F.lit(LEAST_WORDS)
-
-    def after(starts: Column, k: Column, end: Column) -> Column:
-        return F.coalesce(F.get(starts, k + 1), end)
-
-    def parts(x: Column) -> Column:
-        n = F.size(x["pieces"])
-        cuts = F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i >= least) & (F.pmod(F.xxhash64(
-            F.get(x["words"], i - 1), F.get(x["words"], i)), F.lit(PART_WORDS)) == 0))
-        # A part that would be short belongs to the one before it.
-        starts = _with(cuts, lambda c: F.concat(F.array(F.lit(0)), F.filter(
-            c, lambda i, k: after(c, k, n) - i >= least)))
-        starts = _with(starts, lambda c: F.flatten(F.transform(c, lambda i, k: F.sequence(
-            i, F.greatest(i, after(c, k, n) - least), F.lit(MOST_PART_WORDS)))))
-        return _with(starts, lambda c: F.transform(c, lambda i, k: F.array_join(
-            F.slice(x["pieces"], i + 1, after(c, k, n) - i), "")))
-
-    pieces = F.regexp_extract_all(line, F.lit(f"[{MARKS}]*{WORD}[{MARKS}]*|[{MARKS}]+"), F.lit(0))
-    return _with(F.struct(pieces.alias("pieces"), _words(line).alias("words")), parts)
-
-
-def line_parts(text: Column) -> Column:
-    """Lines of a text as an array of arrays of parts."""
-    return F.transform(F.split(text, "\n"), lambda line: F.when(
-        F.length(line) <= PART_CHARS, F.array(line)).otherwise(_cut(line)))
-
-
-def _words(part: Column) -> Column:
-    """Lower-case words of a part; one without words has an empty one."""
-    marks = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
-    return F.when(part.rlike(f"[{SPACELESS}]"), F.regexp_extract_all(
-        F.lower(part), F.lit(WORD), F.lit(0))).otherwise(
-            F.split(F.btrim(F.lower(part), F.lit(marks)), f"[{MARKS}]+"))
-
-
-def _most_edits(n_words: Column, least_similarity: float) -> Column:
+    n = len(hashes)
+    cuts = np.nonzero((hashes[:-1] * np.uint64(3) + hashes[1:]) % np.uint64(PART_WORDS) == 0)[0] + 1
+    cuts = cuts[(cuts >= LEAST_WORDS) & (np.diff(np.r_[cuts, n]) >= LEAST_WORDS)]
+    return np.concatenate([np.arange(a, max(a + 1, b - LEAST_WORDS + 1), MOST_WORDS)
+                           for a, b in zip(np.r_[0, cuts], np.r_[cuts, n])])
+
+
+def _characters(letters: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Strings of three-byte characters, one character for each letter."""
+    code = letters + FIRST_LETTER
+    data = np.empty((len(code), 3), dtype=np.uint8)
+    data[:, 0] = 0xE0 | code >> 12
+    data[:, 1] = 0x80 | code >> 6 & 63
+    data[:, 2] = 0x80 | code & 63
+    return pa.StringArray.from_buffers(len(first) - 1, pa.py_buffer((first * 3).astype(np.int32)),
+                                       pa.py_buffer(data.tobytes()))
+
+
+def _letters(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Inverse of ``_characters``: letters, and where each string's letters begin."""
+    data, offsets = words.texts_of(column)
+    data = data.reshape(-1, 3).astype(np.int64)
+    code = (data[:, 0] & 15) << 12 | (data[:, 1] & 63) << 6 | data[:, 2] & 63
+    return code - FIRST_LETTER, offsets // 3
+
+
+def _described(docs: DataFrame) -> DataFrame:
+    """Place, content hash and letters of every line, or part of one, that isn't blank.
+
+    ``begin`` and ``end`` count characters in the line.  There is one letter for each
+    word, so that an edit distance of such strings counts words.  Lines under five
+    words have no letters.
+    """
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in words.pieces(batches, "text"):
+            starts, ends = _lines(data, offsets)
+            if not len(starts):
+                continue
+            doc = np.searchsorted(offsets, starts, side="right") - 1
+            breaks = np.r_[0, np.cumsum(data == 10)]
+            line_no = breaks[starts] - breaks[offsets[doc]]
+            # Lower case may take other numbers of bytes, but not of lines, words or characters.
+            low, low_offsets = words.texts_of(pc.utf8_lower(batch.column("text")))
+            low_starts, _ = _lines(low, low_offsets)
+            found = _words(low, low_starts)
+            hashes = found.hashes()
+            n_words = np.diff(found.first)
+
+            whole = np.nonzero((n_words >= LEAST_WORDS) & (n_words <= MOST_WORDS))[0]
+            rows = [np.stack([whole, 0 * whole, 0 * whole, ends[whole] - starts[whole],
+                              found.first[whole], found.first[whole + 1]])]
+            for k in np.nonzero(n_words > MOST_WORDS)[0]:
+                a, b = found.first[k], found.first[k + 1]
+                cuts = _cuts(hashes[a:b]) + a
+                chars = np.r_[0, np.cumsum(low[low_starts[k]: found.ends[b - 1]] & 0xC0 != 0x80)]
+                begin = chars[found.starts[cuts] - low_starts[k]]
+                begin[0] = 0
+                rows.append(np.stack([np.full(len(cuts), k), np.arange(len(cuts)), begin,
+                                      np.r_[begin[1:], ends[k] - starts[k]], cuts, np.r_[cuts[1:], b]]))
+            line, part_no, begin, end, a, b = np.concatenate(rows, axis=1)
+            at = np.r_[0, np.cumsum(b - a)]
+            taken = np.repeat(a - at[:-1], b - a) + np.arange(at[-1])
+            letters = (hashes[taken] % np.uint64(LETTERS)).astype(np.int64)
+            same = words.span_hash(hashes, a, b).view(np.int64)
+
+            short, short_ids = [], []
+            for k in np.nonzero(n_words < LEAST_WORDS)[0]:
+                text = data[starts[k]: ends[k]].tobytes().strip(BLANKS)
+                if text:
+                    short.append(k)
+                    short_ids.append(int.from_bytes(blake2b(text, digest_size=8).digest(), "big", signed=True))
+            none = np.zeros(len(short), dtype=np.int64)
+            for lines, columns, strings in (
+                    (line, [part_no, begin, end, same], _characters(letters, at)),
+                    (np.array(short, dtype=np.int64),
+                     [none, none, ends[short] - starts[short] if short else none,
+                      np.array(short_ids, dtype=np.int64)], pa.nulls(len(short), pa.string()))):
+                yield pa.record_batch(
+                    [batch.column("doc_id").take(pa.array(doc[lines])), pa.array(line_no[lines]),
+                     *[pa.array(c) for c in columns], strings],
+                    names=["doc_id", "line_no", "part_no", "begin", "end", "id", "letters"])
+
+    return docs.mapInArrow(each, "doc_id long, line_no long, part_no long, begin long, end long, "
+                                 "id long, letters string")
+
+
+def _letter_counts(lines: DataFrame) -> np.ndarray:
+    """How often each letter occurs; the table has the same size for every input."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(LETTERS, dtype=np.int64)
+        for batch in batches:
+            counts += np.bincount(_letters(batch.column(0))[0], minlength=LETTERS)
+        yield pa.record_batch([pa.array(np.arange(LETTERS)), pa.array(counts)], names=["letter", "n"])
+
+    found = (lines.select("letters").mapInArrow(each, "letter long, n long")
+             .groupBy("letter").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(LETTERS, dtype=np.int64)
+    counts[found["letter"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _most_edits(n_words, least_similarity: float):
     """Words that may differ in lines of which the longer one has ``n_words``."""
-    return F.floor(n_words * (1 - least_similarity) + 1e-9).cast("int")
+    return n_words * (1 - least_similarity) + 1e-9
 
 
-def _word_pairs(words: Column, least_similarity: float) -> Column:
-    """Keys of which two lines of enough similarity share at least one.
+def _rare_pairs(letters: np.ndarray, first: np.ndarray, rarity: np.ndarray,
+                least_similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of neighbouring words of which two similar lines share at least one, by line.
 
-    An edit breaks at most two pairs of neighbouring words.  So if all lines sort their
-    pairs alike, and each takes two more than its edits can break, one is in common
-    (a longer partner may break one more).  Pairs of long words come first: they are
-    rare, so few other lines share them.
+    An edit breaks at most two pairs.  So if all lines sort their pairs alike, and each
+    takes two more than its edits can break, one is in common (a longer partner may
+    break one more).  Pairs of rare words come first, so few other lines share them.
     """
-    n = F.size(words)
-    pairs = F.zip_with(F.slice(words, 1, n - 1), F.slice(words, 2, n - 1), lambda a, b: F.shiftleft(
-        (63 - F.least(F.octet_length(a) + F.octet_length(b), F.lit(63))).cast("long"), 57)
-        .bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 7)))
-    return F.array_distinct(F.slice(F.array_sort(pairs), 1, 2 * _most_edits(n, least_similarity) + 2))
-
-
-def _mark(letters: Column) -> Column:
-    """Number of words, and for each letter (1 to 255) whether it occurs an odd number of times.
+    lines = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    inside = np.nonzero(lines[:-1] == lines[1:])[0]
+    a, b, line = letters[inside], letters[inside + 1], lines[inside]
+    # Line (20 bits), rarity (12) and pair (32) in one number.
+    order = np.sort((line << 44 | np.minimum(rarity[a] + rarity[b], 4095) << 32
+                     | a << 16 | b).astype(np.uint64))
+    line = (order >> np.uint64(44)).astype(np.int64)
+    place = np.arange(len(line)) - (first[:-1] - np.arange(len(first) - 1))[line]
+    most = 2 * np.floor(_most_edits(np.diff(first), least_similarity)).astype(np.int64) + 2
+    new = np.r_[True, order[1:] != order[:-1]][: len(order)]
+    kept = (place < most[line]) & new
+    return line[kept], (order[kept] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def _mark(letters: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """For each of 128 classes of letters, whether it occurs an odd number of times.
 
     An edit changes at most two of these bits.
     """
-    def odd(k: int) -> Column:
-        mine = F.filter(letters, lambda x: F.shiftright(x, 6) == k)
-        return F.aggregate(mine, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(
-            F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(F.lit(63)))))
-
-    return F.struct(F.size(letters).alias("n"), *[odd(k).alias(f"odd{k}") for k in range(4)])
-
-
-def _described(docs: DataFrame, least_similarity: float) -> DataFrame:
-    """Place, content hash, letters, mark and word pairs of every part that isn't blank.
-
-    There is one letter for each word, so that an edit distance of such strings counts
-    words.  Two different words have the same letter in one of 255 cases.
-    """
-    lines = docs.select("doc_id", F.posexplode(line_parts(F.col("text"))).alias("line_no", "parts"))
-    place = ["doc_id", "line_no", "part_no"]
-    parts = (lines.select("doc_id", "line_no", F.posexplode("parts").alias("part_no", "part"))
-             .select(*place, F.btrim("part", F.lit(" \t\r\v\f")).alias("part"))
-             .where("part <> ''").select(*place, "part", _words(F.col("part")).alias("words")))
-    enough = F.size("words") >= LEAST_WORDS
-    letters = F.transform("words", lambda word: (F.pmod(F.xxhash64(word), F.lit(255)) + 1).cast("int"))
-    return (parts.select(*place, letters.alias("letters"),
-                         F.when(enough, F.xxhash64("words")).otherwise(F.xxhash64("part")).alias("id"),
-                         F.when(enough, _word_pairs(F.col("words"), least_similarity)).alias("buckets"))
-            .select(*place, "id", "buckets", _mark(F.col("letters")).alias("mark"),
-                    F.array_join(F.transform("letters", F.char), "").alias("letters")))
+    bit = np.uint64(1) << (letters & 63).astype(np.uint64)
+    return [np.bitwise_xor.reduceat(np.where(letters >> 6 & 1 == k, bit, np.uint64(0)), first[:-1])
+            .view(np.int64) for k in range(2)]
+
+
+def _buckets(lines: DataFrame, rarity: np.ndarray, least_similarity: float,
+             repeated: np.ndarray | None = None) -> DataFrame:
+    """Rare pairs of every line: the pairs alone, or with id and mark if ``repeated`` has them."""
+    shared = lines.sparkSession.sparkContext.broadcast((rarity, repeated))
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rarity, repeated = shared.value
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            letters, first = _letters(batch.column("letters"))
+            line, pairs = _rare_pairs(letters, first, rarity, least_similarity)
+            hashes = pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            hashes ^= hashes >> np.uint64(32)
+            if repeated is None:
+                yield pa.record_batch([pa.array(hashes.view(np.int64))], names=["bucket"])
+                continue
+            hit = maybe_in(repeated, hashes)
+            line = line[hit]
+            marks = [np.diff(first), *_mark(letters, first)]
+            yield pa.record_batch(
+                [pa.array(hashes[hit].view(np.int64)), batch.column("id").take(pa.array(line)),
+                 pa.StructArray.from_arrays([pa.array(m[line]) for m in marks], ["n", "odd0", "odd1"])],
+                names=["bucket", "id", "mark"])
+
+    return lines.select("id", "letters").mapInArrow(each, "bucket long" if repeated is None else (
+        "bucket long, id long, mark struct<n: long, odd0: long, odd1: long>"))
 
 
 def duplicate_lines(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """Every repeated line, or part of a long line, except the first of its group.
 
-    Returns ``doc_id``, ``line_no``, ``part_no`` (from 0) and ``kept_doc_id``, the
-    document that keeps the group's first occurrence by id and place.  Lines are
-    compared without case and punctuation; equal ones are one item.  Two different
-    lines are linked when their edit distance, in words, is at most
-    ``1 - least_similarity`` of the longer one; links chain.  All such lines are found
-    for a ``least_similarity`` from 0.7.  Lines under five words repeat only a line with
-    the same characters, and blank lines stay.  In scripts without spaces each character
+    Returns ``doc_id``, ``line_no``, ``part_no`` (from 0), ``begin`` and ``end`` (where the
+    part lies in its line) and ``kept_doc_id``, the document that keeps the group's first
+    occurrence by id and place.  Lines are compared without case and punctuation; equal
+    ones are one item.  Two different lines are linked when their edit distance, in
+    words, is at most ``1 - least_similarity`` of the longer one; links chain.  All such
+    lines are found for a ``least_similarity`` from 0.7.  Two words count as equal when
+    their hashes are, which happens to one of 53,248 pairs of different words.  Lines
+    under five words repeat only a line with the same characters, and blank lines stay.
+    Lines over 512 words are compared in parts.  In scripts without spaces each character
     counts as a word.  Rows without an id or text have no lines here.
     """
     if least_similarity < 0.7:
@@ -140,38 +252,61 @@ def duplicate_lines(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY)
     spark = docs.sparkSession
     docs = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .where("doc_id is not null and text is not null"))
-    marks = write_snapshot(spark, _described(docs, least_similarity), "duplicate_lines", "marks")
-    lines = marks.groupBy("id").agg(
-        *[F.any_value(c).alias(c) for c in ("letters", "mark", "buckets")],
+    places = write_snapshot(spark, _described(docs), "duplicate_lines", "places")
+    lines = places.groupBy("id").agg(
+        F.any_value("letters").alias("letters"),
         F.min(F.struct("doc_id", "line_no", "part_no")).alias("first"), F.count("*").alias("n"))
     lines = write_snapshot(spark, lines, "duplicate_lines", "lines")
 
-    shared = crowded(lines.select("id", F.explode("buckets").alias("bucket")))
-    crowd = write_snapshot(spark, shared.join(lines.select("id", "mark"), "id"),
+    fuzzy = lines.where("letters is not null").select("id", "letters")
+    rarity = np.round(100 * np.log2(_letter_counts(fuzzy) + 1)).astype(np.int64)
+    repeated = filter_of(_buckets(fuzzy, rarity, least_similarity).groupBy("bucket")
+                         .agg(F.count("*").alias("n")).where("n > 1").select("bucket"))
+    crowd = write_snapshot(spark, _buckets(fuzzy, rarity, least_similarity, repeated),
                            "duplicate_lines", "buckets")
 
+    def edits(n_words: Column) -> Column:
+        return F.floor(_most_edits(n_words, least_similarity)).cast("int")
+
     def close(a: Column, b: Column) -> Column:
-        most = _most_edits(F.greatest(a["n"], b["n"]), least_similarity)
-        odd = sum(F.bit_count(a[f"odd{k}"].bitwiseXOR(b[f"odd{k}"])) for k in range(4))
+        most = edits(F.greatest(a["n"], b["n"]))
+        odd = sum(F.bit_count(a[f"odd{k}"].bitwiseXOR(b[f"odd{k}"])) for k in range(2))
         return (F.abs(a["n"] - b["n"]) <= most) & (odd <= 2 * most)
 
     def similar(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
-            pairs = pairs.join(lines.select(F.col("id").alias(side),
+            pairs = pairs.join(fuzzy.select(F.col("id").alias(side),
                                             F.col("letters").alias(f"text_{side}")), side)
         longer = F.greatest(F.length("text_a"), F.length("text_b"))
-        edits = F.call_function("levenshtein", "text_a", "text_b",
-                                _most_edits(longer, least_similarity))  # -1: too many
-        return pairs.where(edits >= 0).select("a", "b")
+        distance = F.call_function("levenshtein", "text_a", "text_b", edits(longer))  # -1: too many
+        return pairs.where(distance >= 0).select("a", "b")
 
     groups = bucket_components(crowd, close, similar)
-    lines = lines.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+    named = lines.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "id", "first", "n", F.coalesce("component", "id").alias("component"))
-    kept = lines.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("n"))
-    repeated = (lines.drop("n").join(kept.where("n > 1"), "component").select("id", "kept"))
+    kept = named.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("n"))
+    repeated_ids = named.drop("n").join(kept.where("n > 1"), "component").select("id", "kept")
     place = F.struct("doc_id", "line_no", "part_no")
-    return (marks.join(repeated, "id").where(place != F.col("kept"))
-            .select("doc_id", "line_no", "part_no", F.col("kept.doc_id").alias("kept_doc_id")))
+    return (places.drop("letters").join(repeated_ids, "id").where(place != F.col("kept"))
+            .select("doc_id", "line_no", "part_no", "begin", "end",
+                    F.col("kept.doc_id").alias("kept_doc_id")))
+
+
+@F.pandas_udf(StringType())
+def _without(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    """Texts without the given parts of lines; a line of which nothing is left goes."""
+    def cut(text: str | None, parts: np.ndarray | None) -> str | None:
+        if text is None or parts is None:
+            return text
+        lines: list[str | None] = text.split("\n")
+        for part in sorted(parts, key=lambda p: (p["line_no"], p["begin"]), reverse=True):
+            k = part["line_no"]
+            lines[k] = lines[k][: part["begin"]] + lines[k][part["end"]:]
+        for k in {part["line_no"] for part in parts}:
+            lines[k] = lines[k] or None
+        return "\n".join(line for line in lines if line is not None)
+
+    return pd.Series([cut(*both) for both in zip(texts, gone)], dtype=object)
 
 
 def without_duplicate_lines(docs: DataFrame, **settings) -> DataFrame:
@@ -181,13 +316,6 @@ def without_duplicate_lines(docs: DataFrame, **settings) -> DataFrame:
     keeps no line has an empty text.
     """
     gone = duplicate_lines(docs, **settings).groupBy(F.col("doc_id").alias("__id")).agg(
-        F.collect_set(F.struct("line_no", "part_no")).alias("__gone"))
-    kept = F.transform(line_parts(F.col("text")), lambda parts, i: F.struct(
-        F.size(parts).alias("had"),
-        F.filter(parts, lambda _, k: ~F.array_contains(
-            "__gone", F.struct(i.alias("line_no"), k.alias("part_no")))).alias("parts")))
-    kept = F.filter(kept, lambda line: (line["had"] == 0) | (F.size(line["parts"]) > 0))
-    text = F.array_join(F.transform(kept, lambda line: F.array_join(line["parts"], "")), "\n")
+        F.collect_set(F.struct("line_no", "begin", "end")).alias("__gone"))
     joined = docs.join(gone, F.col("doc_id") == F.col("__id"), "left")
-    return joined.withColumn("text", F.when(F.col("__gone").isNull(), F.col("text")).otherwise(text)
-                             ).select(*docs.columns)
+    return joined.withColumn("text", _without("text", "__gone")).select(*docs.columns)

@@ -55,7 +55,7 @@ class Words:
     def hashes(self, longest: int | None = None) -> np.ndarray:
         """64-bit hash of every word, or of its first ``longest`` bytes."""
         ends = self.ends if longest is None else np.minimum(self.ends, self.starts + longest)
-        return _span_hash(_MIX[self.data], self.starts, ends)
+        return span_hash(_MIX[self.data], self.starts, ends)
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +72,7 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def _span_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     up, down = _powers(len(values) + 1)
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * up[: len(values)], out=sums[1:])
@@ -88,7 +88,7 @@ def runs(words: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray,
     for k in range(len(first) - 1):
         valid[max(first[k], first[k + 1] - length + 1): first[k + 1]] = False
     starts = np.nonzero(valid)[0]
-    return starts, _span_hash(words, starts, starts + length)
+    return starts, span_hash(words, starts, starts + length)
 
 
 def split(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Words:
