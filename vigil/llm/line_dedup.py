@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType
 
 from vigil.llm import words
 from vigil.llm.bitmap import filter_of, maybe_in
-from vigil.llm.linking import bucket_components
+from vigil.llm.linking import bucket_components, crowded
 from vigil.operators.tables import write_snapshot
 
 LEAST_WORDS = 5
@@ -24,6 +24,8 @@ LEAST_SIMILARITY = 0.8
 MOST_WORDS = 512
 # A long line is cut between two words in one of so many cases.
 PART_WORDS = 64
+# Hashes that a task holds before it passes them on.
+MOST_HELD = 1 << 22
 BLANKS = b" \t\r\v\f"
 # A word becomes one of the characters from U+0800 to U+D7FF.
 FIRST_LETTER, LETTERS = 0x0800, 0xD000
@@ -152,6 +154,93 @@ def _described(docs: DataFrame) -> DataFrame:
                                  "id long, letters string")
 
 
+def _triples(letters: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line and 32-bit hash of every three neighbouring words."""
+    lines = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    inside = np.nonzero(lines[:-2] == lines[2:])[0]
+    x = letters.astype(np.uint64)
+    mixed = ((x[inside] << np.uint64(32) | x[inside + 1] << np.uint64(16) | x[inside + 2])
+             * np.uint64(0x9E3779B97F4A7C15))
+    return lines[inside], (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)
+
+
+def _packed(triples: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Distinct hashes by their first byte; those found twice come a second time."""
+    found, n = np.unique(triples.astype(np.uint32), return_counts=True)
+    for part in (found, found[n > 1]):
+        cuts = np.searchsorted(part, np.arange(257, dtype=np.int64) << 24)
+        # The sorted second bytes apart from the rest compress well.
+        packed = [(part[a:b] >> 16).astype(np.uint8).tobytes() + part[a:b].astype(np.uint16).tobytes()
+                  for a, b in zip(cuts, cuts[1:])]
+        yield pa.record_batch([pa.array(np.arange(256)), pa.array(packed, pa.binary())],
+                              names=["slot", "packed"])
+
+
+def _repeated_triples(lines: DataFrame) -> DataFrame:
+    """Hashes of three neighbouring words that occur at least twice.
+
+    They travel packed, three bytes each, and are counted in a table of fixed size.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            held.append(_triples(*_letters(batch.column(0)))[1])
+            n += len(held[-1])
+            if n >= MOST_HELD:
+                yield from _packed(np.concatenate(held))
+                held, n = [], 0
+        if n:
+            yield from _packed(np.concatenate(held))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slot, seen = None, np.zeros(1 << 24, dtype=np.uint8)
+
+        def repeated() -> pa.RecordBatch:
+            found = np.nonzero(seen > 1)[0].astype(np.uint64) | np.uint64((slot or 0) << 24)
+            return pa.record_batch([pa.array(_spread(found).view(np.int64))], names=["triple"])
+
+        for batch in batches:
+            for k, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if k != slot:
+                    yield repeated()
+                    slot = k
+                    seen[:] = 0
+                data = np.frombuffer(packed.as_buffer(), dtype=np.uint8)
+                n = len(data) // 3
+                at = data[:n].astype(np.int64) << 16 | data[n:].copy().view(np.uint16)
+                seen[at] = np.minimum(seen[at] + 1, 2)
+        yield repeated()
+
+    return (lines.select("letters").mapInArrow(pack, "slot long, packed binary").where("packed <> X''")
+            .repartition("slot").sortWithinPartitions("slot").mapInArrow(count, "triple long"))
+
+
+def _spread(hashes: np.ndarray) -> np.ndarray:
+    """64-bit hashes of 32-bit ones."""
+    mixed = hashes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed ^ mixed >> np.uint64(32)
+
+
+def _with_partners(lines: DataFrame, least_similarity: float) -> DataFrame:
+    """Lines that may have a similar one: few of their triples occur nowhere else.
+
+    An edit breaks at most three triples (a longer partner may break two more), and the
+    others are in both lines.
+    """
+    repeated = lines.sparkSession.sparkContext.broadcast(filter_of(_repeated_triples(lines)))
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            letters, first = _letters(batch.column("letters"))
+            line, triples = _triples(letters, first)
+            single = np.bincount(line[~maybe_in(repeated.value, _spread(triples))],
+                                 minlength=batch.num_rows)
+            most = 3 * np.floor(_most_edits(np.diff(first), least_similarity)) + 2
+            yield batch.filter(pa.array(single <= most))
+
+    return lines.mapInArrow(each, lines.schema)
+
+
 def _letter_counts(lines: DataFrame) -> np.ndarray:
     """How often each letter occurs; the table has the same size for every input."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,33 +293,24 @@ def _mark(letters: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
             .view(np.int64) for k in range(2)]
 
 
-def _buckets(lines: DataFrame, rarity: np.ndarray, least_similarity: float,
-             repeated: np.ndarray | None = None) -> DataFrame:
-    """Rare pairs of every line: the pairs alone, or with id and mark if ``repeated`` has them."""
-    shared = lines.sparkSession.sparkContext.broadcast((rarity, repeated))
+def _buckets(lines: DataFrame, least_similarity: float) -> DataFrame:
+    """Rare pairs of every line, with the line's id and mark."""
+    rarity = lines.sparkSession.sparkContext.broadcast(
+        np.round(100 * np.log2(_letter_counts(lines) + 1)).astype(np.int64))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rarity, repeated = shared.value
         for batch in batches:
             if not batch.num_rows:
                 continue
             letters, first = _letters(batch.column("letters"))
-            line, pairs = _rare_pairs(letters, first, rarity, least_similarity)
-            hashes = pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            hashes ^= hashes >> np.uint64(32)
-            if repeated is None:
-                yield pa.record_batch([pa.array(hashes.view(np.int64))], names=["bucket"])
-                continue
-            hit = maybe_in(repeated, hashes)
-            line = line[hit]
+            line, pairs = _rare_pairs(letters, first, rarity.value, least_similarity)
             marks = [np.diff(first), *_mark(letters, first)]
             yield pa.record_batch(
-                [pa.array(hashes[hit].view(np.int64)), batch.column("id").take(pa.array(line)),
+                [pa.array(pairs), batch.column("id").take(pa.array(line)),
                  pa.StructArray.from_arrays([pa.array(m[line]) for m in marks], ["n", "odd0", "odd1"])],
                 names=["bucket", "id", "mark"])
 
-    return lines.select("id", "letters").mapInArrow(each, "bucket long" if repeated is None else (
-        "bucket long, id long, mark struct<n: long, odd0: long, odd1: long>"))
+    return lines.mapInArrow(each, "bucket long, id long, mark struct<n: long, odd0: long, odd1: long>")
 
 
 def duplicate_lines(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
@@ -252,17 +332,15 @@ def duplicate_lines(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY)
     spark = docs.sparkSession
     docs = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .where("doc_id is not null and text is not null"))
-    places = write_snapshot(spark, _described(docs), "duplicate_lines", "places")
+    places = _described(docs)
     lines = places.groupBy("id").agg(
         F.any_value("letters").alias("letters"),
         F.min(F.struct("doc_id", "line_no", "part_no")).alias("first"), F.count("*").alias("n"))
     lines = write_snapshot(spark, lines, "duplicate_lines", "lines")
-
-    fuzzy = lines.where("letters is not null").select("id", "letters")
-    rarity = np.round(100 * np.log2(_letter_counts(fuzzy) + 1)).astype(np.int64)
-    repeated = filter_of(_buckets(fuzzy, rarity, least_similarity).groupBy("bucket")
-                         .agg(F.count("*").alias("n")).where("n > 1").select("bucket"))
-    crowd = write_snapshot(spark, _buckets(fuzzy, rarity, least_similarity, repeated),
+    fuzzy = write_snapshot(spark, _with_partners(
+        lines.where("letters is not null").select("id", "letters"), least_similarity),
+        "duplicate_lines", "fuzzy")
+    crowd = write_snapshot(spark, crowded(_buckets(fuzzy, least_similarity)),
                            "duplicate_lines", "buckets")
 
     def edits(n_words: Column) -> Column:
