@@ -128,6 +128,26 @@ def test_copy_from_local_and_append_sequence(spark):
     assert got == [("user:copyFromLocal", 0, f), ("user:read", 2, None)]
 
 
+def test_reassembly_takes_each_event_once(spark):
+    taken = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(user):
+        taken.add(1)
+        return user
+
+    rows = [(0, i, "s", minutes(i), True, "u", "h", cmd, "/x", None)
+            for i, cmd in enumerate(["open", "append", "delete", "create", None])]
+    df = spark.createDataFrame(rows, "msg_partition int, msg_offset long, site string, "
+                                     "event_ts timestamp, allowed boolean, user string, "
+                                     "host string, cmd string, src string, dst string")
+    out = sequences.reassemble_commands(df.withColumn("user", counted("user"))).collect()
+    assert sorted((r.msg_offset, r.derived, r.cmd) for r in out if r.cmd) == [
+        (0, False, "open"), (0, True, "user:read"), (1, False, "append"),
+        (1, True, "user:appendToFile"), (2, False, "delete"), (3, False, "create")]
+    assert (len(out), taken.value) == (7, 5)
+
+
 def test_fill_forward_matches_brute_force(spark):
     rnd = random.Random(11)
     rows = []
