@@ -27,6 +27,13 @@ def test_normalize_path(spark):
     assert all(r.ok in (True, None) for r in twice.collect())
 
 
+def test_resolved_paths_with_dots_and_slashes(spark):
+    rows = {"/a/b.c": "/a/b.c", "/.staging/x": "/.staging/x", "/a/..": "/", "/a/.": "/a", "/a..": "/a..",
+            "a": "/a", "": "/", "//a": "/a", "/a /b": "/a /b"}
+    got = spark.createDataFrame([(p,) for p in rows], "p string").select("p", normalize_path(F.col("p")).alias("n"))
+    assert {r.p: r.n for r in got.collect()} == rows
+
+
 def test_principal_user(spark):
     rows = [("user1@REALM (auth:KERBEROS)",), ("hadoop/host@REALM (auth:KERBEROS)",),
             ("bob (auth:SIMPLE)",), ("plain",)]
