@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from vigil.functions.text import normalize_path, principal_user
+from vigil.functions.text import normalize_path, principal_user, strip_ws
 from vigil.operators import ordered, sequential, sequences
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
@@ -34,6 +34,12 @@ def test_resolved_paths_with_dots_and_slashes(spark):
     assert {r.p: r.n for r in got.collect()} == rows
 
 
+def test_white_space_is_stripped_at_both_ends(spark):
+    rows = {" \t\n a b\r\f\x0b ": "a b", "\u00a0a\u2003": "\u00a0a\u2003", " ": "", "a": "a"}
+    got = spark.createDataFrame([(p,) for p in rows], "p string").select("p", strip_ws(F.col("p")).alias("n"))
+    assert {r.p: r.n for r in got.collect()} == rows
+
+
 def test_principal_user(spark):
     rows = [("user1@REALM (auth:KERBEROS)",), ("hadoop/host@REALM (auth:KERBEROS)",),
             ("bob (auth:SIMPLE)",), ("plain",)]
