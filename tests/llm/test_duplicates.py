@@ -1,8 +1,11 @@
 """Near-duplicate documents, repeated lines and repeated passages on built rows."""
 
 import random
+import time
+from pathlib import Path
 
 from vigil.llm import line_dedup, simhash, substring_dedup
+from vigil.session import OUTPUT_DIR_CONF
 
 
 def test_components_follow_chains_and_ignore_repeated_links(spark):
@@ -112,6 +115,26 @@ def test_long_lines_realign_after_an_edit(documents, prose):
     assert {r.doc_id: r.text for r in found} == {1: long, 2: ""}
 
 
+def test_repeated_lines_leave_no_shuffle_files_and_no_copy_of_all_lines(spark, documents, prose, tmp_path):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {p for folder in disk.localDirs() for p in Path(folder.getPath()).rglob("shuffle_*")}
+
+    before = shuffled()
+    spark.conf.set(OUTPUT_DIR_CONF, str(tmp_path))
+    try:
+        found = line_dedup.duplicate_lines(documents((1, prose(0, 30)), (2, prose(0, 30)), (3, prose(90, 30))))
+        end = time.monotonic() + 20
+        while shuffled() - before and time.monotonic() < end:
+            time.sleep(0.1)
+        assert not shuffled() - before
+        assert {p.parent.name for p in tmp_path.rglob("*.parquet")} == {"lines", "fuzzy", "links"}
+        assert [(r.doc_id, r.kept_doc_id) for r in found.collect()] == [(2, 1)]
+    finally:
+        spark.conf.unset(OUTPUT_DIR_CONF)
+
+
 def test_passages_equal_brute_force(documents, prose):
     shared, edge = prose(0, 70), prose(300, 50)
     rows = [(4, f"{prose(900, 9)} {shared}\n{prose(700, 12)}"), (2, f"a b {shared} c"),
