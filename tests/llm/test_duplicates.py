@@ -93,6 +93,37 @@ def test_lines_equal_all_pairs_compared(documents):
         i: k for i, k in enumerate(keeper) if i != k}
 
 
+def test_long_lines_that_share_words_are_one_candidate_pair_at_most(documents, prose, monkeypatch):
+    from vigil.llm import linking
+    shared, pairs = prose(0, 60), []
+
+    def components(crowd, close, similar):
+        def checked(found):
+            pairs.extend((r.a, r.b) for r in found.collect())
+            return similar(found)
+        return linking.bucket_components(crowd, close, checked)
+
+    monkeypatch.setattr(line_dedup, "bucket_components", components)
+    # Each has 90 words of its own, and a near copy of its own.
+    rows = [(k, f"{shared} {prose(1000 * (k // 2 + 1), 90 - k % 2)}") for k in range(12)]
+    found = line_dedup.duplicate_lines(documents(*rows)).collect()
+    assert {(r.doc_id, r.kept_doc_id) for r in found} == {(k + 1, k) for k in range(0, 12, 2)}
+    assert len(pairs) == len(set(pairs)) == 6
+
+
+def test_buckets_with_the_same_items_are_kept_once(spark):
+    from vigil.llm.linking import bucket_components, crowded
+    held = {1: [5, 6, 7], 2: [5, 6, 7], 3: [5, 6], 4: [7], 5: [8, 9], 6: [6, 5]}
+    rows = [(b, i) for b, items in held.items() for i in items]
+    crowd = crowded(spark.createDataFrame(rows, "bucket long, id long"))
+    assert sorted((r.bucket, r.id) for r in crowd.collect()) == [
+        (1, 5), (1, 6), (1, 7), (3, 5), (3, 6), (5, 8), (5, 9)]
+    # 6 and 7 are linked, but neither is linked to the smallest item of a bucket.
+    marked = crowd.selectExpr("bucket", "id", "if(id = 5, 0, id) as mark")
+    groups = bucket_components(marked, lambda a, b: (a - b).between(-1, 1)).collect()
+    assert {r.node: r.component for r in groups} == {6: 6, 7: 6, 8: 8, 9: 8}
+
+
 def test_short_lines_and_scripts_without_spaces(documents):
     line = "今天天气很好我们一起去公园散步吧"
     docs = documents((1, f"Read more\n---\n\nC++\n{line}"), (2, "Read more\n---\n\nC#\nread more"),
